@@ -56,7 +56,7 @@ def carryover_by_function(ledger: DataFrame) -> DataFrame:
         round_half_away(safe_pct(F.col("carry_over"), F.col("committed")), 1).alias("carry_pct"),
     )
     # One year holds one row per function label: a small window group.
-    w = Window.partitionBy("year").orderBy(F.col("carry_pct").desc_nulls_last(), F.col("account").asc())
+    w = Window.partitionBy("year").orderBy(F.col("carry_pct").desc_nulls_last(), F.col("account").asc_nulls_last())
     return out.withColumn("position", F.row_number().over(w))
 
 

@@ -9,6 +9,7 @@ taken; ratios are doubles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +45,8 @@ def coverage(ledger: DataFrame) -> DataFrame:
 
 def min_entities_threshold(cov: DataFrame, min_share: float = DEFAULT_MIN_SHARE) -> Column:
     """ceil(min_share x the largest yearly entity count), as a scalar subquery."""
-    return cov.agg(
-        F.ceil(F.max("entity_count").cast("double") * F.lit(float(min_share))).cast("bigint")
-    ).scalar()
+    share = F.lit(Decimal(str(min_share)))  # exact decimal: no binary rounding at the boundary
+    return cov.agg(F.ceil(F.max("entity_count") * share).cast("bigint")).scalar()
 
 
 def complete_years(
@@ -114,9 +114,9 @@ def execution_rate(ledger: DataFrame, rows: DataFrame | None = None, ordered: bo
         return out
     return out.orderBy(
         F.col("year").desc(),
-        F.col("account").asc(),
+        F.col("account").asc_nulls_last(),
         F.col("execution_pct").desc_nulls_last(),
-        F.col("entity").asc(),
+        F.col("entity").asc_nulls_last(),
     )
 
 
@@ -140,7 +140,7 @@ def execution_ranking(ledger: DataFrame, years: DataFrame | None = None) -> Data
     return (
         rates.groupBy("entity")
         .agg(round_half_away(F.avg("rate"), 1).alias("mean_execution_pct"))
-        .orderBy(F.col("mean_execution_pct").desc_nulls_last(), F.col("entity").asc())
+        .orderBy(F.col("mean_execution_pct").desc_nulls_last(), F.col("entity").asc_nulls_last())
     )
 
 
@@ -176,9 +176,9 @@ def per_capita(
             ),
         )
         .orderBy(
-            F.col("account").asc(),
+            F.col("account").asc_nulls_last(),
             F.col("paid_per_capita").desc_nulls_last(),
-            F.col("entity").asc(),
+            F.col("entity").asc_nulls_last(),
             F.col("population").asc_nulls_last(),
         )
     )
@@ -233,7 +233,7 @@ def subfunction_breakdown(
     return (
         rows.groupBy("account")
         .agg(F.sum("amount").alias("paid"))
-        .orderBy(F.col("paid").desc_nulls_last(), F.col("account").asc())
+        .orderBy(F.col("paid").desc_nulls_last(), F.col("account").asc_nulls_last())
     )
 
 

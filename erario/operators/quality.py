@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from erario.functions.accounts import (
     function_code,
@@ -134,7 +135,7 @@ def account_code_validation(
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(labels: pd.Series) -> pd.Series:
     return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 

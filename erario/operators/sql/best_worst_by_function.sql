@@ -1,0 +1,7 @@
+WITH {{classified}}, {{execution_rate_rows}}
+SELECT account, year,
+       arg_min(entity, (-execution_pct, entity)) AS best_entity, max(execution_pct) AS best_pct,
+       arg_min(entity, (execution_pct, entity)) AS worst_entity, min(execution_pct) AS worst_pct,
+       count(*) AS entity_count
+FROM rates WHERE execution_pct IS NOT NULL
+GROUP BY account, year

@@ -1,0 +1,8 @@
+WITH {{classified}}, {{execution_rate_rows}},
+agg AS (
+  SELECT account, year, sum(committed) AS committed, sum(paid) AS paid, count(*) AS entity_count,
+         round(sum(paid) / nullif(sum(committed), 0) * 100, 1) AS execution_pct
+  FROM rates GROUP BY account, year
+)
+SELECT a.*, b.execution_pct AS prev_execution_pct
+FROM agg a LEFT JOIN agg b ON a.account = b.account AND b.year = a.year - 1

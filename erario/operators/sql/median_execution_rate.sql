@@ -1,0 +1,2 @@
+WITH {{classified}}, {{ranking}}
+SELECT median(mean_execution_pct) AS median_pct, count(mean_execution_pct) AS entity_count FROM ranking

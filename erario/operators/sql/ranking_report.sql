@@ -1,0 +1,8 @@
+WITH {{classified}}, {{ranking}}
+SELECT entity, mean_execution_pct,
+       replace(replace(entity, 'Prefeitura Municipal de ', ''), 'Prefeitura Municipal do ', '') AS short_name,
+       coalesce(contains(entity, 'Porto Alvorada'), false) AS is_focus,
+       CAST(row_number() OVER (ORDER BY mean_execution_pct DESC NULLS LAST, entity) AS INTEGER) AS position,
+       (SELECT median(mean_execution_pct) FROM ranking) AS median_pct,
+       printf('%.1f', mean_execution_pct) || '%' AS label
+FROM ranking ORDER BY position

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators import analysis, identity, indicators, quality, reports
+from erario.operators import analysis, identity, indicators, quality, refilings, reports
+from erario.plans.batch import arrivals_of
 from erario.sources import landing
 from erario.sources.tables import read_landing_files, read_ledger, read_table
 
@@ -257,3 +258,20 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_archives(spark: SparkSession, root: str) -> DataFrame:
     return landing.quarantine_bad_archives(read_landing_files(spark, root))
+
+
+def coverage_with_late_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage before and after merging the landing files' returns."""
+    ledger = read_ledger(spark, root, classified=False)
+    return refilings.coverage_with_late_filings(ledger, arrivals_of(read_landing_files(spark, root)))
+
+
+def refiling_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving returns' paid function totals against the stored ledger."""
+    ledger = read_ledger(spark, root, classified=False)
+    return refilings.refiling_changes(ledger, arrivals_of(read_landing_files(spark, root)))
+
+
+def filing_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Input files, returns and arrival window per year folder."""
+    return landing.filing_arrivals(read_landing_files(spark, root))

@@ -116,7 +116,7 @@ def export_single_csv(df: DataFrame, path: str, order_by: list, decimals: dict[s
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A written text export as (line_no, line), numbered from 1 within each file."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     pieces = F.split(F.col("value"), "\n", -1)
     lines = F.when(F.element_at(pieces, -1) == F.lit(""), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(
         pieces

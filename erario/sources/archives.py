@@ -32,11 +32,12 @@ LINES_SCHEMA = pa.schema(
         ("line", pa.string()),
         ("header", pa.string()),
         ("status", pa.string()),
+        ("arrived_us", pa.int64()),
     ]
 )
 LINES_DDL = (
     "path string, member string, year int, line_no int, line string, "
-    "header string, status string"
+    "header string, status string, arrived_us bigint"
 )
 BATCH_ROWS = 8192
 
@@ -44,9 +45,11 @@ BATCH_ROWS = 8192
 class _Batcher:
     def __init__(self) -> None:
         self.cols: dict[str, list] = {f.name: [] for f in LINES_SCHEMA}
+        self.arrived_us = None
 
     def add(self, path, member, year, line_no, line, header, status) -> None:
         c = self.cols
+        c["arrived_us"].append(self.arrived_us)
         c["path"].append(path)
         c["member"].append(member)
         c["year"].append(year)
@@ -128,14 +131,16 @@ def _expand_archive(out: _Batcher, path: str, year, content: bytes) -> Iterator[
 
 
 def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: (path, year, content) archive rows -> numbered member lines."""
+    """mapInArrow body: (path, year, arrived_us, content) archive rows -> member lines."""
     out = _Batcher()
     for batch in batches:
         paths = batch.column("path")
         years = batch.column("year")
+        arrivals = batch.column("arrived_us")
         contents = batch.column("content")
         for i in range(batch.num_rows):
             path, year = paths[i].as_py(), years[i].as_py()
+            out.arrived_us = arrivals[i].as_py()
             content = contents[i].as_py() or b""
             for full in _expand_archive(out, path, year, content):
                 if full is not None:

@@ -94,11 +94,12 @@ def _csv_lines(inputs: DataFrame) -> DataFrame:
     ).otherwise(pieces)
     lines = F.transform(trimmed, lambda x: F.regexp_replace(x, r"\r\z", ""))
     staged = inputs.where(F.col("kind") == "csv").select(
-        "path", "year", lines.alias("lines")
+        "path", "year", F.unix_micros("modificationTime").alias("arrived_us"), lines.alias("lines")
     )
     exploded = staged.select(
         "path",
         "year",
+        "arrived_us",
         F.when(F.size("lines") >= HEADER_LINE_NO, F.element_at("lines", HEADER_LINE_NO)).alias(
             "header"
         ),
@@ -112,11 +113,14 @@ def _csv_lines(inputs: DataFrame) -> DataFrame:
         "line",
         "header",
         F.lit(None).cast("string").alias("status"),
+        "arrived_us",
     )
 
 
 def _zip_lines(inputs: DataFrame) -> DataFrame:
-    archives = inputs.where(F.col("kind") == "zip").select("path", "year", "content")
+    archives = inputs.where(F.col("kind") == "zip").select(
+        "path", "year", F.unix_micros("modificationTime").alias("arrived_us"), "content"
+    )
     return archives.mapInArrow(expand_archives, LINES_DDL)
 
 
@@ -175,7 +179,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(
         (F.col("line_no") > HEADER_LINE_NO) & (F.col("line") != F.lit(""))
     ).select(
-        "path", "member", "year", "line_no", "line", "header",
+        "path", "member", "year", "line_no", "line", "header", "arrived_us",
         split_fields(F.col("line")).alias("fields"),
     ).withColumn("field_count", F.size("fields"))
 
@@ -207,9 +211,20 @@ def bound_fields(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return rows.select("path", "member", "year", "line_no", *keep, *bound)
 
 
-def scan_locale_csv(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    """Every 8-field data line of every filing as text fields bound by header name."""
-    return bound_fields(data_lines(filing_lines(files, root)))
+def scan_locale_csv(
+    files: DataFrame, root: str = DEFAULT_LANDING_ROOT, with_arrival: bool = False
+) -> DataFrame:
+    """Every 8-field data line of every filing as text fields bound by header name.
+
+    With `with_arrival`, each row also carries its file's `modificationTime`.
+    """
+    keep = ("arrived_us",) if with_arrival else ()
+    scanned = bound_fields(data_lines(filing_lines(files, root)), keep=keep)
+    if with_arrival:
+        scanned = scanned.withColumn("modificationTime", F.timestamp_micros("arrived_us")).drop(
+            "arrived_us"
+        )
+    return scanned
 
 
 def parse_fields(scanned: DataFrame) -> DataFrame:
@@ -223,11 +238,16 @@ def parse_fields(scanned: DataFrame) -> DataFrame:
 
 
 def to_ledger(scanned: DataFrame, keep_source: bool = False) -> DataFrame:
-    """Scanned text rows to the typed, classified ledger (ten columns)."""
+    """Scanned text rows to the typed, classified ledger (ten columns).
+
+    With `keep_source`, the source columns (path, member, line_no and, when
+    scanned with arrival, modificationTime) are kept in front.
+    """
+    source = ["path", "member", "line_no"] + (
+        ["modificationTime"] if "modificationTime" in scanned.columns else []
+    )
     typed = scanned.select(
-        "path",
-        "member",
-        "line_no",
+        *source,
         "entity",
         parse_integer("entity_code_text").alias("entity_code"),
         "state",
@@ -277,21 +297,25 @@ def header_layouts(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFr
     )
 
 
-def quarantine_bad_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    """Data lines that cannot become complete ledger rows, with the reason."""
-    data = data_lines(filing_lines(files, root))
+def quarantine_bad_lines_of(data: DataFrame) -> DataFrame:
+    """Quarantine rows from `data_lines` output: wrong field counts and bad amounts."""
     wrong_count = data.where(F.col("field_count") != FIELD_COUNT).select(
         "path", "member", "year", "line_no", F.lit("field_count").alias("reason"),
         F.col("field_count").cast("int").alias("fields"), "line",
     )
     bound = bound_fields(data, keep=("line", "field_count"))
-    amount_rows = bound.where(
+    bad_amount = bound.where(
         F.col("amount_text").isNotNull() & parse_amount("amount_text").isNull()
     ).select(
         "path", "member", "year", "line_no", F.lit("amount").alias("reason"),
         F.col("field_count").cast("int").alias("fields"), "line",
     )
-    return wrong_count.unionByName(amount_rows)
+    return wrong_count.unionByName(bad_amount)
+
+
+def quarantine_bad_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """Data lines that cannot become complete ledger rows, with the reason."""
+    return quarantine_bad_lines_of(data_lines(filing_lines(files, root)))
 
 
 def quarantine_bad_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
@@ -314,3 +338,25 @@ def quarantine_bad_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT)
         F.col("reason").isNotNull()
     )
     return archive_level.unionByName(filing_level)
+
+
+def filing_arrivals(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """Per year folder: listed files, distinct returns filed, and the arrival window."""
+    listing = list_landing_inputs(files, root)
+    per_year = listing.groupBy("year").agg(
+        F.count(F.lit(1)).alias("file_count"),
+        F.min("modificationTime").alias("first_arrival"),
+        F.max("modificationTime").alias("last_arrival"),
+    )
+    returns = (
+        scan_locale_csv(files, root)
+        .groupBy("year")
+        .agg(F.count_distinct(strip_ws("entity_code_text")).alias("return_count"))
+    )
+    return per_year.join(returns, "year", "left").select(
+        "year",
+        "file_count",
+        F.coalesce(F.col("return_count"), F.lit(0)).cast("bigint").alias("return_count"),
+        "first_arrival",
+        "last_arrival",
+    )
