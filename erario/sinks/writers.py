@@ -21,6 +21,9 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "lineSep": "\n",
 }
+# On reading, an unquoted empty field becomes the parser's null marker, and a
+# quoted empty field "" becomes empty text. The marker is a control character
+# no filing text uses, so empty text is never taken for NULL.
 CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -29,7 +32,7 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0001",
     "emptyValue": "",
     "multiLine": "true",
     "mode": "FAILFAST",
