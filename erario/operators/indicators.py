@@ -43,10 +43,23 @@ def coverage(ledger: DataFrame) -> DataFrame:
     )
 
 
-def min_entities_threshold(cov: DataFrame, min_share: float = DEFAULT_MIN_SHARE) -> Column:
-    """ceil(min_share x the largest yearly entity count), as a scalar subquery."""
-    share = F.lit(Decimal(str(min_share)))  # exact decimal: no binary rounding at the boundary
-    return cov.agg(F.ceil(F.max("entity_count") * share).cast("bigint")).scalar()
+def _complete_year_list(
+    ledger: DataFrame, min_entities: int | None, min_share: float
+) -> tuple[DataFrame, Column, Column]:
+    """One coverage pass folded into a single row: the (year, entity_count)
+    pairs (one per fiscal year, so a short array), the kept pairs and the
+    latest kept year."""
+    cov = ledger.groupBy("year").agg(F.count_distinct("entity").alias("entity_count"))
+    folded = cov.agg(F.collect_list(F.struct("year", "entity_count")).alias("years"))
+    if min_entities is not None:
+        threshold = F.lit(int(min_entities))
+    else:
+        share = F.lit(Decimal(str(min_share)))  # exact decimal: no binary rounding at the boundary
+        best = F.array_max(F.transform("years", lambda y: y["entity_count"]))
+        threshold = F.ceil(best * share)
+    kept = F.filter("years", lambda y: y["entity_count"] >= threshold)
+    latest = F.array_max(F.transform(kept, lambda y: y["year"]))
+    return folded, kept, latest
 
 
 def complete_years(
@@ -57,17 +70,19 @@ def complete_years(
     """Years with at least `min_entities` entities; the latest is the reference.
 
     Without `min_entities`, the threshold is `min_share` of the best-covered
-    year, computed in the same plan as a scalar subquery.
+    year. Coverage is computed once; the threshold and the latest year are
+    taken from the folded per-year array in the same row.
     """
-    cov = coverage(ledger)
-    threshold = F.lit(int(min_entities)) if min_entities is not None else min_entities_threshold(
-        cov, min_share
+    folded, kept, latest = _complete_year_list(ledger, min_entities, min_share)
+    return (
+        folded.select(F.explode(kept).alias("y"), latest.alias("latest"))
+        .select(
+            F.col("y.year").alias("year"),
+            F.col("y.entity_count").alias("entity_count"),
+            (F.col("y.year") == F.col("latest")).alias("is_reference"),
+        )
+        .orderBy("year")
     )
-    kept = cov.where(F.col("entity_count") >= threshold)
-    latest = kept.agg(F.max("year")).scalar()
-    return kept.select(
-        "year", "entity_count", (F.col("year") == latest).alias("is_reference")
-    ).orderBy("year")
 
 
 def reference_year(
@@ -76,8 +91,8 @@ def reference_year(
     min_share: float = DEFAULT_MIN_SHARE,
 ) -> DataFrame:
     """One row with the latest complete year, or no row."""
-    years = complete_years(ledger, min_entities, min_share)
-    return years.agg(F.max("year").alias("year")).where(F.col("year").isNotNull())
+    folded, _, latest = _complete_year_list(ledger, min_entities, min_share)
+    return folded.select(latest.alias("year")).where(F.col("year").isNotNull())
 
 
 def _reference_year_value(
