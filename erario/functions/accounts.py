@@ -24,19 +24,31 @@ from erario.schema import (
     TOTAL_LABELS,
 )
 
-# Anchored patterns on the stripped label: "NN.SSS -" and "NN -", with
-# optional white space before the dash.
-SUBFUNCTION_PATTERN = r"^[0-9]{2}\.[0-9]{3}(?U)\s*-"
-FUNCTION_PATTERN = r"^[0-9]{2}(?U)\s*-"
-
-
-def default_rules(t: Column) -> list[tuple[Column, str]]:
-    """The ordered (predicate, level) rules applied to a stripped label."""
+# Anchored patterns: "NN.SSS -", "NN -" and "FU", each after optional leading
+# Unicode white space, with optional white space before the dash. Matching the
+# raw label with a leading "\s*" is the same as matching the stripped label,
+# and saves stripping every row.
+SUBFUNCTION_PATTERN = r"^(?U)\s*[0-9]{2}\.[0-9]{3}\s*-"
+FUNCTION_PATTERN = r"^(?U)\s*[0-9]{2}\s*-"
+RESIDUAL_PATTERN = r"^(?U)\s*" + RESIDUAL_PREFIX
+# Both grand-total labels end with this word; only labels holding it are stripped.
+TOTAL_MARK = "Intraorçamentárias"
+
+
+def default_rules(account: Column) -> list[tuple[Column, str]]:
+    """The ordered (predicate, level) rules, applied to the stored label.
+
+    Equivalent to testing the label stripped of surrounding Unicode white
+    space: equality with a grand-total label, 'FU' prefix plus the residual
+    mark, then the subfunction and function code patterns.
+    """
+    is_total = account.contains(TOTAL_MARK) & strip_ws(account).isin(*TOTAL_LABELS)
+    is_residual = account.contains(RESIDUAL_MARK) & account.rlike(RESIDUAL_PATTERN)
     return [
-        (t.isin(*TOTAL_LABELS), LEVEL_TOTAL),
-        (t.startswith(RESIDUAL_PREFIX) & t.contains(RESIDUAL_MARK), LEVEL_RESIDUAL),
-        (t.rlike(SUBFUNCTION_PATTERN), LEVEL_SUBFUNCTION),
-        (t.rlike(FUNCTION_PATTERN), LEVEL_FUNCTION),
+        (is_total, LEVEL_TOTAL),
+        (is_residual, LEVEL_RESIDUAL),
+        (account.rlike(SUBFUNCTION_PATTERN), LEVEL_SUBFUNCTION),
+        (account.rlike(FUNCTION_PATTERN), LEVEL_FUNCTION),
     ]
 
 
@@ -46,8 +58,7 @@ def account_level(
 ) -> Column:
     """Level of an account label as one native CASE expression."""
     account = F.col(account) if isinstance(account, str) else account
-    t = strip_ws(account)
-    rules = default_rules(t) if rules is None else rules
+    rules = default_rules(account) if rules is None else rules
     expr = None
     for predicate, level in rules:
         cond = F.coalesce(predicate, F.lit(False))

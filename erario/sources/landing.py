@@ -96,14 +96,19 @@ def _csv_lines(inputs: DataFrame) -> DataFrame:
     staged = inputs.where(F.col("kind") == "csv").select(
         "path", "year", F.unix_micros("modificationTime").alias("arrived_us"), lines.alias("lines")
     )
-    exploded = staged.select(
+    # The header is taken before exploding, so the exploded rows carry only
+    # their own line and the header, never the whole array of lines.
+    staged = staged.select(
         "path",
         "year",
         "arrived_us",
         F.when(F.size("lines") >= HEADER_LINE_NO, F.element_at("lines", HEADER_LINE_NO)).alias(
             "header"
         ),
-        F.posexplode_outer("lines").alias("pos", "line"),
+        "lines",
+    )
+    exploded = staged.select(
+        "path", "year", "arrived_us", "header", F.posexplode_outer("lines").alias("pos", "line")
     )
     return exploded.select(
         "path",

@@ -105,3 +105,45 @@ def test_round_half_away(spark, value, expected):
     from erario.functions.ratios import round_half_away
 
     assert spark.range(1).select(round_half_away(F.lit(value), 1)).first()[0] == expected
+
+
+def _level_by_stripping(label):
+    """The rules read literally: strip Unicode white space, then test in order."""
+    import re
+
+    from erario.functions.text import UNICODE_WHITESPACE
+
+    if label is None:
+        return "outro"
+    t = label.strip(UNICODE_WHITESPACE)
+    ws = "[" + re.escape(UNICODE_WHITESPACE) + "]*"
+    if t in ("Despesas Exceto Intraorçamentárias", "Despesas Intraorçamentárias"):
+        return "agregado"
+    if t.startswith("FU") and "Demais Subfunções" in t:
+        return "agregado_subfuncao"
+    if re.match(r"[0-9]{2}\.[0-9]{3}" + ws + "-", t):
+        return "subfuncao"
+    if re.match(r"[0-9]{2}" + ws + "-", t):
+        return "funcao"
+    return "outro"
+
+
+def test_level_on_raw_labels_equals_stripping_first(spark):
+    import random
+
+    from erario.functions.text import UNICODE_WHITESPACE
+
+    rng = random.Random(11)
+    cores = ["10 - Saúde", "10-Saúde", "10.301 - X", "10.301-X", "FU10 - Demais Subfunções",
+             "Despesas Intraorçamentárias", "Despesas Exceto Intraorçamentárias", "1 - X",
+             "10.30 - X", "xFU10 Demais Subfunções", "10", "-", "", "FU", "10  - a", "10.123 -b"]
+    def pad():
+        return "".join(rng.choice(UNICODE_WHITESPACE + "x") for _ in range(rng.randint(0, 2)))
+
+    labels = set()
+    for _ in range(600):
+        labels.add(pad() + rng.choice(cores) + pad())
+    labels = sorted(labels) + [None]
+    df = spark.createDataFrame([(x,) for x in labels], "account string")
+    got = [r[0] for r in df.select(account_level("account")).collect()]
+    assert got == [_level_by_stripping(x) for x in labels]
