@@ -1,9 +1,11 @@
 """ZIP expansion inside Spark tasks.
 
 Spark has no ZIP codec, so each archive row is expanded by a small Python
-function run through `mapInArrow`: one task handles its share of archive rows,
-streams every `.csv` member line by line (ISO-8859-1) and yields bounded
-Arrow batches. Nothing is extracted to disk and nothing passes the driver.
+function run through `mapInArrow`: a task opens its archives, decodes every
+`.csv` member as ISO-8859-1 and yields one row per member with the member's
+lines, in bounded Arrow batches. Nothing is extracted to disk and nothing
+passes the driver. Splitting the lines into fields happens afterwards, in the
+JVM, exactly as for plain CSV files.
 """
 
 from __future__ import annotations
@@ -16,140 +18,94 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from erario.schema import FILING_CHARSET, HEADER_LINE_NO
+from erario.schema import FILING_CHARSET
 
-# Status markers for archive-level outcomes (member NULL, line_no NULL).
+# Status markers for archive-level outcomes (member NULL, lines NULL).
 UNREADABLE = "unreadable"
 EMPTY = "empty"
 NO_CSV = "no_csv"
 
-LINES_SCHEMA = pa.schema(
+MEMBERS_SCHEMA = pa.schema(
     [
         ("path", pa.string()),
         ("member", pa.string()),
         ("year", pa.int32()),
-        ("line_no", pa.int32()),
-        ("line", pa.string()),
-        ("header", pa.string()),
-        ("status", pa.string()),
         ("arrived_us", pa.int64()),
+        ("status", pa.string()),
+        ("lines", pa.list_(pa.string())),
     ]
 )
-LINES_DDL = (
-    "path string, member string, year int, line_no int, line string, "
-    "header string, status string, arrived_us bigint"
+MEMBERS_DDL = (
+    "path string, member string, year int, arrived_us bigint, status string, lines array<string>"
 )
-BATCH_ROWS = 8192
-
-
-class _Batcher:
-    def __init__(self) -> None:
-        self.cols: dict[str, list] = {f.name: [] for f in LINES_SCHEMA}
-        self.arrived_us = None
-
-    def add(self, path, member, year, line_no, line, header, status) -> None:
-        c = self.cols
-        c["arrived_us"].append(self.arrived_us)
-        c["path"].append(path)
-        c["member"].append(member)
-        c["year"].append(year)
-        c["line_no"].append(line_no)
-        c["line"].append(line)
-        c["header"].append(header)
-        c["status"].append(status)
-
-    def full(self) -> bool:
-        return len(self.cols["path"]) >= BATCH_ROWS
-
-    def flush(self) -> pa.RecordBatch | None:
-        if not self.cols["path"]:
-            return None
-        batch = pa.RecordBatch.from_pydict(self.cols, schema=LINES_SCHEMA)
-        self.cols = {f.name: [] for f in LINES_SCHEMA}
-        return batch
+# A batch is flushed once it holds this many lines.
+BATCH_LINES = 200_000
 
 
-def split_lines(stream: io.RawIOBase) -> Iterator[str]:
-    """Lines of a byte stream decoded as ISO-8859-1, split at LF, CR before LF dropped.
+def split_lines(data: bytes) -> list[str]:
+    """Lines of ISO-8859-1 bytes, split at LF, a CR just before the LF dropped.
 
     The empty piece after a final line ending is not a line; empty lines in
     between are kept.
     """
-    text = io.TextIOWrapper(stream, encoding=FILING_CHARSET, newline="\n")
-    for raw in text:
-        if raw.endswith("\n"):
-            raw = raw[:-1]
-            if raw.endswith("\r"):
-                raw = raw[:-1]
-        yield raw
-
-
-def _member_lines(out: _Batcher, path: str, year, member: str, stream) -> Iterator[pa.RecordBatch]:
-    head: list[str] = []
-    header = None
-    n = 0
-    for line in split_lines(stream):
-        n += 1
-        if n < HEADER_LINE_NO:
-            head.append(line)
-            continue
-        if n == HEADER_LINE_NO:
-            header = line
-            for i, h in enumerate(head, start=1):
-                out.add(path, member, year, i, h, header, None)
-            head = []
-        out.add(path, member, year, n, line, header, None)
-        if out.full():
-            yield out.flush()
-    for i, h in enumerate(head, start=1):
-        out.add(path, member, year, i, h, None, None)
-    if n == 0:
-        out.add(path, member, year, None, None, None, None)
-
-
-def _expand_archive(out: _Batcher, path: str, year, content: bytes) -> Iterator[pa.RecordBatch]:
+    pieces = data.decode(FILING_CHARSET).split("\n")
+    if pieces and pieces[-1] == "":
+        pieces.pop()
+    return [p[:-1] if p.endswith("\r") else p for p in pieces]
+
+
+def _archive_rows(path: str, year, arrived_us, content: bytes) -> Iterator[tuple]:
+    def status(kind: str) -> tuple:
+        return (path, None, year, arrived_us, kind, None)
+
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        members = archive.infolist()
+        members = [m for m in archive.infolist() if not m.is_dir()]
     except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
-        out.add(path, None, year, None, None, None, UNREADABLE)
+        yield status(UNREADABLE)
         return
-    files = [m for m in members if not m.is_dir()]
-    if not files:
-        out.add(path, None, year, None, None, None, EMPTY)
+    if not members:
+        yield status(EMPTY)
         return
-    csvs = [m for m in files if m.filename.lower().endswith(".csv")]
+    csvs = [m for m in members if m.filename.lower().endswith(".csv")]
     if not csvs:
-        out.add(path, None, year, None, None, None, NO_CSV)
+        yield status(NO_CSV)
         return
     for info in csvs:
         try:
-            with archive.open(info) as stream:
-                yield from _member_lines(out, path, year, info.filename, stream)
+            data = archive.read(info)
         except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
-            out.add(path, None, year, None, None, None, UNREADABLE)
+            yield status(UNREADABLE)
+            continue
+        yield (path, info.filename, year, arrived_us, None, split_lines(data))
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    cols = list(zip(*rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(c), type=f.type) for c, f in zip(cols, MEMBERS_SCHEMA)], schema=MEMBERS_SCHEMA
+    )
 
 
 def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: (path, year, arrived_us, content) archive rows -> member lines."""
-    out = _Batcher()
+    """mapInArrow body: (path, year, arrived_us, content) archives -> CSV member rows."""
+    pending: list[tuple] = []
+    pending_lines = 0
     for batch in batches:
-        paths = batch.column("path")
-        years = batch.column("year")
-        arrivals = batch.column("arrived_us")
-        contents = batch.column("content")
+        paths, years = batch.column("path"), batch.column("year")
+        arrivals, contents = batch.column("arrived_us"), batch.column("content")
         for i in range(batch.num_rows):
-            path, year = paths[i].as_py(), years[i].as_py()
-            out.arrived_us = arrivals[i].as_py()
-            content = contents[i].as_py() or b""
-            for full in _expand_archive(out, path, year, content):
-                if full is not None:
-                    yield full
-            if out.full():
-                yield out.flush()
-    last = out.flush()
-    if last is not None:
-        yield last
+            rows = _archive_rows(
+                paths[i].as_py(), years[i].as_py(), arrivals[i].as_py(), contents[i].as_py() or b""
+            )
+            for row in rows:
+                pending.append(row)
+                pending_lines += len(row[5] or ())
+                if pending_lines >= BATCH_LINES:
+                    yield _batch(pending)
+                    pending, pending_lines = [], 0
+    if pending:
+        yield _batch(pending)
 
 
 # Ship this module's code with the task, so Python workers need not have the

@@ -3,10 +3,11 @@
 The input is a binary-file listing (path, modificationTime, length, content),
 as `spark.read.format("binaryFile")` returns it, one row per file. Plain CSV
 files are decoded and split into lines inside the JVM; ZIP archives are
-expanded by `mapInArrow` (see `archives`). Both give the same line rows, each
-carrying its filing's header line, so fields bind by header name without a
-join. Splitting into fields, binding, number parsing and classification are
-native expressions.
+expanded by `mapInArrow` (see `archives`). Both give one row per filing with
+its lines; the header positions of the required columns are computed once per
+filing, so fields bind by header name without a join. Only then are the lines
+exploded and spread over tasks. Splitting into fields, binding, number
+parsing and classification are native expressions.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from erario.schema import (
     HEADER_TO_FIELD,
     REQUIRED_HEADERS,
 )
-from erario.sources.archives import LINES_DDL, expand_archives
+from erario.sources.archives import MEMBERS_DDL, expand_archives
 
 DEFAULT_LANDING_ROOT = "file:/data/landing"
 
@@ -84,8 +85,8 @@ def list_landing_inputs(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> D
     return landing_inputs(files, root).select("path", "year", "kind", "modificationTime", "length")
 
 
-def _csv_lines(inputs: DataFrame) -> DataFrame:
-    """Lines of plain CSV files, decoded and numbered inside the JVM."""
+def _csv_filings(inputs: DataFrame) -> DataFrame:
+    """Plain CSV files as filing rows: their lines decoded and split inside the JVM."""
     text = F.decode(F.col("content"), FILING_CHARSET)
     pieces = F.split(text, "\n", -1)
     # Drop the empty piece after a final line ending, then a CR before each LF.
@@ -93,85 +94,105 @@ def _csv_lines(inputs: DataFrame) -> DataFrame:
         F.element_at(pieces, -1) == F.lit(""), F.slice(pieces, 1, F.size(pieces) - 1)
     ).otherwise(pieces)
     lines = F.transform(trimmed, lambda x: F.regexp_replace(x, r"\r\z", ""))
-    staged = inputs.where(F.col("kind") == "csv").select(
-        "path", "year", F.unix_micros("modificationTime").alias("arrived_us"), lines.alias("lines")
-    )
-    # The header is taken before exploding, so the exploded rows carry only
-    # their own line and the header, never the whole array of lines.
-    staged = staged.select(
-        "path",
-        "year",
-        "arrived_us",
-        F.when(F.size("lines") >= HEADER_LINE_NO, F.element_at("lines", HEADER_LINE_NO)).alias(
-            "header"
-        ),
-        "lines",
-    )
-    exploded = staged.select(
-        "path", "year", "arrived_us", "header", F.posexplode_outer("lines").alias("pos", "line")
-    )
-    return exploded.select(
+    return inputs.where(F.col("kind") == "csv").select(
         "path",
         F.lit(None).cast("string").alias("member"),
         "year",
-        F.when(F.col("line").isNotNull(), F.col("pos") + 1).cast("int").alias("line_no"),
-        "line",
-        "header",
+        F.unix_micros("modificationTime").alias("arrived_us"),
         F.lit(None).cast("string").alias("status"),
-        "arrived_us",
+        lines.alias("lines"),
     )
 
 
-def _zip_lines(inputs: DataFrame) -> DataFrame:
-    archives = inputs.where(F.col("kind") == "zip").select(
-        "path", "year", F.unix_micros("modificationTime").alias("arrived_us"), "content"
+def _zip_filings(inputs: DataFrame) -> DataFrame:
+    """CSV members of ZIP archives as filing rows, plus one status row per bad archive."""
+    # Archives are spread over tasks by path first, so each task expands its
+    # own few archives instead of one task expanding all of a packed split.
+    archives = (
+        inputs.where(F.col("kind") == "zip")
+        .select("path", "year", F.unix_micros("modificationTime").alias("arrived_us"), "content")
+        .repartition("path")
     )
-    return archives.mapInArrow(expand_archives, LINES_DDL)
+    return archives.mapInArrow(expand_archives, MEMBERS_DDL)
 
 
-def filing_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    """Every line of every filing, with archive-level status rows.
+def filings(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """One row per filing (plain CSV file or CSV archive member) with its lines.
 
-    Columns: path, member (NULL for plain CSV files), year, line_no, line,
-    header (the filing's line 4) and status. Status rows (line_no NULL) mark
-    unreadable, empty or CSV-less archives; a filing without any line gives
-    one row with line_no NULL and status NULL.
+    Columns: path, member (NULL for plain files), year, arrived_us, status,
+    lines. Status rows (lines NULL) mark unreadable, empty or CSV-less
+    archives. Each filing also gets its header line and, for every required
+    column, the field position its header gives it (0 when absent).
     """
     inputs = landing_inputs(files, root)
-    return _csv_lines(inputs).unionByName(_zip_lines(inputs))
+    rows = _csv_filings(inputs).unionByName(_zip_filings(inputs))
+    header = F.when(
+        F.size("lines") >= HEADER_LINE_NO, F.element_at("lines", HEADER_LINE_NO)
+    )
+    with_header = rows.withColumn("header", header).withColumn(
+        "header_names", header_names(F.col("header"))
+    )
+    positions = F.array(
+        *[F.array_position("header_names", F.lit(h)).cast("int") for h in REQUIRED_HEADERS]
+    )
+    return with_header.withColumn("positions", positions)
+
+
+def filing_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """Every line of every filing: path, member, year, line_no, line, positions.
+
+    The header positions are computed once per filing, before the lines are
+    exploded, so the exploded rows carry eight integers rather than the whole
+    filing. Lines are then hash-spread over tasks: one filing may hold a large
+    share of all lines, and its lines should not all be parsed by one task.
+    """
+    rows = filings(files, root).where(F.col("lines").isNotNull())
+    exploded = rows.select(
+        "path", "member", "year", "arrived_us", "positions",
+        F.posexplode("lines").alias("pos", "line"),
+    )
+    return exploded.select(
+        "path", "member", "year", (F.col("pos") + 1).cast("int").alias("line_no"), "line",
+        "positions", "arrived_us",
+    ).repartition("path", "member", "line_no")
 
 
 def unzip_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     """Numbered raw lines of every CSV member of every yearly archive."""
-    inputs = landing_inputs(files, root)
-    return (
-        _zip_lines(inputs)
-        .where(F.col("line_no").isNotNull())
-        .select("path", "member", "year", "line_no", "line")
-    )
+    members = _zip_filings(landing_inputs(files, root)).where(F.col("lines").isNotNull())
+    return members.select(
+        "path", "member", "year", F.posexplode("lines").alias("pos", "line")
+    ).select("path", "member", "year", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def unreadable_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    inputs = landing_inputs(files, root)
-    return (
-        _zip_lines(inputs)
-        .where(F.col("status") == "unreadable")
-        .select("path", "year")
-        .distinct()
+    members = _zip_filings(landing_inputs(files, root))
+    return members.where(F.col("status") == "unreadable").select("path", "year").distinct()
+
+
+def raw_fields(line: Column) -> Column:
+    """Fields of a ';' line split outside double quotes, still quoted as filed.
+
+    Lines without a quote take a plain split; only quoted lines need the
+    quote-aware pattern.
+    """
+    return F.when(line.contains('"'), F.split(line, _FIELD_SPLIT, -1)).otherwise(
+        F.split(line, ";", -1)
     )
 
 
-def split_fields(line: Column) -> Column:
-    """Fields of a ';' line: split outside quotes, enclosing quotes removed,
-    doubled quotes made single, empty fields NULL."""
+def field_value(x: Column) -> Column:
+    """A raw field as a value: enclosing quotes removed, doubled quotes made
+    single, and empty text as NULL."""
+    quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
+    inner = F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    v = F.when(quoted, inner).otherwise(x)
+    return F.when(v != F.lit(""), v)
 
-    def unquote(x: Column) -> Column:
-        quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-        inner = F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
-        v = F.when(quoted, inner).otherwise(x)
-        return F.when(v != F.lit(""), v)
 
-    return F.transform(F.split(line, _FIELD_SPLIT, -1), unquote)
+def split_fields(line: Column) -> Column:
+    """Fields of a ';' line as values (see `raw_fields` and `field_value`)."""
+    return F.transform(raw_fields(line), field_value)
 
 
 def header_names(header: Column) -> Column:
@@ -184,22 +205,21 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(
         (F.col("line_no") > HEADER_LINE_NO) & (F.col("line") != F.lit(""))
     ).select(
-        "path", "member", "year", "line_no", "line", "header", "arrived_us",
-        split_fields(F.col("line")).alias("fields"),
+        "path", "member", "year", "line_no", "line", "positions", "arrived_us",
+        raw_fields(F.col("line")).alias("fields"),
     ).withColumn("field_count", F.size("fields"))
 
 
-def _bind(fields: Column, names: Column, header_name: str, filing: Column) -> Column:
-    pos = F.array_position(names, F.lit(header_name))
-    missing = F.raise_error(
-        F.concat(F.lit(f"filing lacks column '{header_name}': "), filing)
-    )
+def _bind(index: int, header_name: str) -> Column:
+    pos = F.col("positions")[index]
+    filing = F.concat_ws(" ", F.col("path"), F.coalesce(F.col("member"), F.lit("")))
+    missing = F.raise_error(F.concat(F.lit(f"filing lacks column '{header_name}': "), filing))
     # The error is guarded by the row's own data-line test, so it cannot fire
     # for other rows even when the optimizer evaluates it before a filter.
     is_data = (F.col("field_count") == F.lit(FIELD_COUNT)) & (
         F.col("line_no") > F.lit(HEADER_LINE_NO)
     )
-    return F.when(pos > 0, F.try_element_at(fields, pos.cast("int"))).when(
+    return F.when(pos > 0, field_value(F.try_element_at(F.col("fields"), pos))).when(
         is_data, missing.cast("string")
     )
 
@@ -207,11 +227,8 @@ def _bind(fields: Column, names: Column, header_name: str, filing: Column) -> Co
 def bound_fields(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Text fields of 8-field data lines bound by trimmed header name."""
     rows = data.where(F.col("field_count") == FIELD_COUNT)
-    names = header_names(F.col("header"))
-    filing = F.concat_ws(" ", F.col("path"), F.coalesce(F.col("member"), F.lit("")))
     bound = [
-        _bind(F.col("fields"), names, header, filing).alias(field)
-        for header, field in HEADER_TO_FIELD.items()
+        _bind(i, header).alias(HEADER_TO_FIELD[header]) for i, header in enumerate(REQUIRED_HEADERS)
     ]
     return rows.select("path", "member", "year", "line_no", *keep, *bound)
 
@@ -279,16 +296,13 @@ def header_layouts(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFr
 
     Fails, naming a filing, when a layout lacks a required column.
     """
-    lines = filing_lines(files, root).where(F.col("line_no") == HEADER_LINE_NO)
-    filings = lines.select(
-        header_names(F.col("line")).alias("header"),
-        "year",
-        F.concat_ws(" ", F.col("path"), F.coalesce(F.col("member"), F.lit(""))).alias("filing"),
-    )
-    layouts = filings.groupBy("header").agg(
+    with_header = filings(files, root).where(F.col("header").isNotNull())
+    layouts = with_header.groupBy(F.col("header_names").alias("header")).agg(
         F.count(F.lit(1)).alias("file_count"),
         sorted_distinct("year").alias("years"),
-        F.min("filing").alias("example"),
+        F.min(F.concat_ws(" ", F.col("path"), F.coalesce(F.col("member"), F.lit("")))).alias(
+            "example"
+        ),
     )
     required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
     complete = F.size(F.array_except(required, F.col("header"))) == F.lit(0)
@@ -326,22 +340,18 @@ def quarantine_bad_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) ->
 def quarantine_bad_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     """Inputs that yield no data line: unreadable, empty or CSV-less archives,
     and filings without a header or without data."""
-    lines = filing_lines(files, root)
-    archive_level = lines.where(F.col("status").isNotNull()).select(
+    rows = filings(files, root)
+    archive_level = rows.where(F.col("status").isNotNull()).select(
         "path", F.lit(None).cast("string").alias("member"), "year", F.col("status").alias("reason")
     ).distinct()
-    filings = lines.where(F.col("status").isNull()).groupBy("path", "member", "year").agg(
-        F.max("line_no").alias("last_line"),
-        F.count(
-            F.when((F.col("line_no") > HEADER_LINE_NO) & (F.col("line") != F.lit("")), F.lit(1))
-        ).alias("data_lines"),
-    )
-    reason = F.when(F.coalesce(F.col("last_line"), F.lit(0)) < HEADER_LINE_NO, F.lit("no_header")).when(
-        F.col("data_lines") == 0, F.lit("no_data")
-    )
-    filing_level = filings.select("path", "member", "year", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    data = F.slice("lines", HEADER_LINE_NO + 1, F.greatest(F.size("lines") - HEADER_LINE_NO, F.lit(1)))
+    has_data = F.exists(data, lambda x: x != F.lit(""))
+    reason = F.when(F.size("lines") < HEADER_LINE_NO, F.lit("no_header")).when(
+        (F.size("lines") == HEADER_LINE_NO) | ~has_data, F.lit("no_data")
     )
+    filing_level = rows.where(F.col("status").isNull()).select(
+        "path", "member", "year", reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
     return archive_level.unionByName(filing_level)
 
 
