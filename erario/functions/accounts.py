@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.text import strip_ws
+from erario.functions.text import UNICODE_WHITESPACE, strip_ws
 from erario.schema import (
     LEVEL_FUNCTION,
     LEVEL_OTHER,
@@ -77,19 +77,22 @@ def is_level(level: str) -> Column:
     return F.col("account_level") == F.lit(level)
 
 
+def _left_stripped(account: Column | str) -> Column:
+    # Leading characters of the stripped label depend only on the left end.
+    account = F.col(account) if isinstance(account, str) else account
+    return F.ltrim(account, F.lit(UNICODE_WHITESPACE))
+
+
 def function_code(account: Column | str = "account") -> Column:
     """Two-digit function code: the first two characters of the stripped label."""
-    account = F.col(account) if isinstance(account, str) else account
-    return F.substring(strip_ws(account), 1, 2)
+    return F.substring(_left_stripped(account), 1, 2)
 
 
 def subfunction_code(account: Column | str = "account") -> Column:
     """Three-digit subfunction code: characters 4 to 6 of the stripped label."""
-    account = F.col(account) if isinstance(account, str) else account
-    return F.substring(strip_ws(account), 4, 3)
+    return F.substring(_left_stripped(account), 4, 3)
 
 
 def residual_function_code(account: Column | str = "account") -> Column:
     """Function code of a residual label 'FUNN - ...': characters 3 to 4."""
-    account = F.col(account) if isinstance(account, str) else account
-    return F.substring(strip_ws(account), 3, 2)
+    return F.substring(_left_stripped(account), 3, 2)

@@ -106,8 +106,8 @@ def _reference_year_value(
 def execution_pairs(ledger: DataFrame, keys: Sequence[str], rows: DataFrame | None = None) -> DataFrame:
     """Committed and paid sums per key, for keys with both a committed and a paid row."""
     rows = function_rows(ledger) if rows is None else rows
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull()) if k == "entity" else rows
+    if "entity" in keys:
+        rows = rows.where(F.col("entity").isNotNull())
     pairs = stage_sums(rows, keys, PAIR_STAGES)
     return pairs.where(F.col("has_committed") & F.col("has_paid")).select(
         *keys, "committed", "paid"

@@ -9,16 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erario.functions.accounts import (
-    function_code,
-    residual_function_code,
-    subfunction_code,
-    with_account_level,
-)
+from erario.functions.accounts import function_code, residual_function_code, subfunction_code
 from erario.functions.text import sorted_distinct, strip_ws
 from erario.operators.common import function_rows, rows_of_level, stage_sums
 from erario.schema import (
-    ALL_STAGES,
     LEDGER_COLUMNS,
     LEVEL_FUNCTION,
     LEVEL_RESIDUAL,
@@ -273,7 +267,6 @@ def subfunction_cross_functions(ledger: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ALL_STAGES",
     "account_code_validation",
     "conflicting_amounts",
     "duplicate_rows",
@@ -285,5 +278,4 @@ __all__ = [
     "stage_consistency",
     "subfunction_cross_functions",
     "total_reconciliation",
-    "with_account_level",
 ]

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import io
 import re
-import unicodedata  # noqa: F401  (kept for readers comparing label forms)
 import zipfile
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
+from erario.functions.text import UNICODE_WHITESPACE
+
 HEADERS = {
     "Instituição": "entity",
     "Cod.IBGE": "entity_code_text",
@@ -22,7 +23,7 @@ HEADERS = {
     "Identificador da Conta": "account_id",
     "Valor": "amount_text",
 }
-WS = "\t\n\u000b\u000c\r \u0085                 　"
+WS = UNICODE_WHITESPACE
 ROOT = "file:/data/landing"
 
 
