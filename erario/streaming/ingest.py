@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.schema import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA
@@ -80,7 +81,7 @@ def ingest_landing_stream(
 
 def read_ingested_ledger(spark: SparkSession, location: str) -> DataFrame:
     """The ledger table the ingest stream has built so far."""
-    schema = CLASSIFIED_SCHEMA.add("batch_id", "long")
+    schema = T.StructType(CLASSIFIED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     return (
         spark.read.schema(schema)
         .parquet(f"{location.rstrip('/')}/ledger")

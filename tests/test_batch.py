@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from erario.operators import indicators
 from erario.operators.refilings import merge_refilings
@@ -115,7 +116,10 @@ def _merge_inputs(spark):
          ("Alfa", 1, "AA", 10, "Despesas Pagas", "10 - Saúde", "x", Decimal("8"), 2024, "p/b", t2),
          ("Gama", 3, "CC", 30, "Despesas Pagas", "10 - Saúde", "x", Decimal("9"), 2025, "p/a", t1),
          ("Sem", None, "DD", 40, "Despesas Pagas", "10 - Saúde", "x", Decimal("6"), 2024, "p/a", t1)],
-        LEDGER_SCHEMA.add("path", "string").add("modificationTime", "timestamp"),
+        StructType(
+            LEDGER_SCHEMA.fields
+            + [StructField("path", StringType()), StructField("modificationTime", TimestampType())]
+        ),
     )
     return ledger, arrivals
 
