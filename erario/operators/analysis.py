@@ -232,3 +232,36 @@ def approx_rate_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFrame
         "account", "n",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
     )
+
+
+def per_capita_by_state(
+    ledger: DataFrame, year: int | None = None, min_share: float = DEFAULT_MIN_SHARE
+) -> DataFrame:
+    """Paid per inhabitant per state and function in the reference year, pooled
+    over the state's entities.
+
+    Each entity's inhabitants count once per state: the largest population on
+    its paid function rows of that year. Paid totals and populations are
+    aggregated separately and joined on the state (one row per state on the
+    population side).
+    """
+    ref = _reference_year_value(ledger, year, None, min_share)
+    rows = function_rows(ledger).where(
+        (F.col("stage") == STAGE_PAID)
+        & (F.col("year") == ref)
+        & F.col("state").isNotNull()
+        & F.col("entity").isNotNull()
+    )
+    paid = rows.groupBy("state", "account").agg(
+        F.sum("amount").alias("paid"), F.count_distinct("entity").alias("entity_count")
+    )
+    people = (
+        rows.groupBy("state", "entity")
+        .agg(F.max("population").alias("population"))
+        .groupBy("state")
+        .agg(F.sum("population").alias("population"))
+    )
+    return paid.join(people, "state", "left").select(
+        "state", "account", "paid", "population", "entity_count",
+        round_half_away(safe_ratio(F.col("paid"), F.col("population")), 2).alias("paid_per_capita"),
+    )

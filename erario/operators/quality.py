@@ -270,6 +270,7 @@ __all__ = [
     "account_code_validation",
     "conflicting_amounts",
     "duplicate_rows",
+    "entity_code_history",
     "entity_name_conflicts",
     "hierarchy_reconciliation",
     "label_spelling_variants",
@@ -279,3 +280,13 @@ __all__ = [
     "subfunction_cross_functions",
     "total_reconciliation",
 ]
+
+
+def entity_code_history(ledger: DataFrame) -> DataFrame:
+    """Per entity code and year: the names and states it was filed under, and its rows."""
+    rows = ledger.where(F.col("entity_code").isNotNull())
+    return rows.groupBy("entity_code", "year").agg(
+        sorted_distinct("entity").alias("names"),
+        sorted_distinct("state").alias("states"),
+        F.count(F.lit(1)).alias("row_count"),
+    )

@@ -223,6 +223,16 @@ def subfunction_execution_rate(spark: SparkSession, root: str) -> DataFrame:
     return analysis.subfunction_execution_rate(_ledger(spark, root))
 
 
+def per_capita_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Paid per inhabitant per state and function in the reference year."""
+    return analysis.per_capita_by_state(_ledger(spark, root))
+
+
+def entity_code_history(spark: SparkSession, root: str) -> DataFrame:
+    """Names and states each entity code was filed under, per year."""
+    return quality.entity_code_history(read_ledger(spark, root, classified=False))
+
+
 def approx_coverage(spark: SparkSession, root: str) -> DataFrame:
     return analysis.approx_coverage(read_ledger(spark, root, classified=False))
 

@@ -34,8 +34,18 @@ DEFAULT_LANDING_ROOT = "file:/data/landing"
 _FIELD_SPLIT = r';(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
+def qualified_root(root: str) -> str:
+    """The landing root as the binary-file reader writes paths (local paths get 'file:')."""
+    root = root.rstrip("/")
+    return f"file:{root}" if root.startswith("/") else root
+
+
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Binary listing of every file below a landing root (one row per file)."""
+    """Binary listing of every file below a landing root (one row per file).
+
+    Pass `qualified_root(root)` as the root of the ingest functions, since the
+    listed paths carry the file-system scheme.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
