@@ -315,3 +315,33 @@ def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the landing files year by year into a new location; returns the final table."""
     location = work_dir(spark, "year-load")
     return load_by_year(spark, read_landing_files(spark, root), location)
+
+
+# ---------------------------------------------------------------- ingest side outputs
+
+
+def unzip_archives_reported(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered member lines of every archive; unreadable archives are written as a report.
+
+    The expanded members are checkpointed once, so the report and the lines
+    come from a single pass over the archives.
+    """
+    location = work_dir(spark, "unzip")
+    inputs = landing.landing_inputs(read_landing_files(spark, root))
+    members = reliable_checkpoint(landing.zip_filings(inputs))
+    (
+        members.where(F.col("status") == "unreadable")
+        .select("path", "year")
+        .distinct()
+        .write.mode("overwrite")
+        .parquet(f"{location}/unreadable_archives")
+    )
+    return landing.member_lines(members)
+
+
+def quarantine_next_to_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidate the landing files into the ledger table and return the
+    quarantine table written next to it (bad lines with their reasons)."""
+    location = work_dir(spark, "quarantine")
+    consolidate_to_table(read_landing_files(spark, root), location)
+    return spark.table(f"{LEDGER_TABLE}_quarantine")

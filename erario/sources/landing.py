@@ -114,7 +114,7 @@ def _csv_filings(inputs: DataFrame) -> DataFrame:
     )
 
 
-def _zip_filings(inputs: DataFrame) -> DataFrame:
+def zip_filings(inputs: DataFrame) -> DataFrame:
     """CSV members of ZIP archives as filing rows, plus one status row per bad archive."""
     # Archives are spread over tasks by path first, so each task expands its
     # own few archives instead of one task expanding all of a packed split.
@@ -135,7 +135,7 @@ def filings(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     column, the field position its header gives it (0 when absent).
     """
     inputs = landing_inputs(files, root)
-    rows = _csv_filings(inputs).unionByName(_zip_filings(inputs))
+    rows = _csv_filings(inputs).unionByName(zip_filings(inputs))
     header = F.when(
         F.size("lines") >= HEADER_LINE_NO, F.element_at("lines", HEADER_LINE_NO)
     )
@@ -167,16 +167,21 @@ def filing_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFram
     ).repartition("path", "member", "line_no")
 
 
-def unzip_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    """Numbered raw lines of every CSV member of every yearly archive."""
-    members = _zip_filings(landing_inputs(files, root)).where(F.col("lines").isNotNull())
-    return members.select(
+def member_lines(members: DataFrame) -> DataFrame:
+    """Numbered lines of expanded archive members (status rows give no line)."""
+    rows = members.where(F.col("lines").isNotNull())
+    return rows.select(
         "path", "member", "year", F.posexplode("lines").alias("pos", "line")
     ).select("path", "member", "year", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def unzip_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """Numbered raw lines of every CSV member of every yearly archive."""
+    return member_lines(zip_filings(landing_inputs(files, root)))
+
+
 def unreadable_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    members = _zip_filings(landing_inputs(files, root))
+    members = zip_filings(landing_inputs(files, root))
     return members.where(F.col("status") == "unreadable").select("path", "year").distinct()
 
 

@@ -153,3 +153,14 @@ def test_resumed_load_equals_one_run(spark, data_dir):
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
     again = batch.load_by_year(spark, files, location)
     assert again.count() == want.count()
+
+
+def test_unzip_with_report_and_quarantine_table(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    files = read_landing_files(spark, root)
+    lines = batch.unzip_archives_reported(spark, root)
+    want = landing.unzip_archives(files)
+    assert lines.exceptAll(want).count() == 0 and want.exceptAll(lines).count() == 0
+    bad = batch.quarantine_next_to_ledger(spark, root)
+    want_bad = landing.quarantine_bad_lines(files)
+    assert bad.exceptAll(want_bad).count() == 0 and want_bad.exceptAll(bad).count() == 0
