@@ -108,3 +108,27 @@ def test_partitioning_changes_nothing(spark, data_dir, folder):
     a = indicators.execution_ranking(ledger).collect()
     b = indicators.execution_ranking(ledger.repartition(13, "account")).collect()
     assert a == b
+
+
+def test_every_ledger_job_runs_on_an_empty_ledger(spark, data_dir):
+    import inspect
+    import tempfile
+
+    from erario.plans import jobs
+    from erario.schema import LEDGER_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="empty-tables-")
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{root}/ledger.parquet")
+    for name in ("budget_functions", "budget_subfunctions", "landing_files"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.parquet(
+            f"{root}/{name}.parquet"
+        )
+    ran = 0
+    for name, job in inspect.getmembers(jobs, inspect.isfunction):
+        if job.__module__ != jobs.__name__ or name.startswith("_"):
+            continue
+        rows = job(spark, root).collect()
+        if name not in ("ledger_profile", "load_audit", "median_execution_rate"):
+            assert rows == [], name
+        ran += 1
+    assert ran > 50
