@@ -251,8 +251,9 @@ def apply_refilings(
             .partitionBy("year")
             .parquet(table_path)
         )
+        # Each merge appends its quarantined lines to a log beside the table.
         bad = landing.quarantine_bad_lines(files, landing_root)
-        bad.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}_quarantine")
+        bad.write.mode("append").parquet(f"{table_path.rstrip('/')}_quarantine")
     finally:
         arrivals.unpersist()
     return spark.read.schema(LEDGER_SCHEMA).parquet(table_path).select(*LEDGER_COLUMNS)
@@ -333,8 +334,7 @@ def unzip_archives_reported(spark: SparkSession, root: str) -> DataFrame:
         members.where(F.col("status") == "unreadable")
         .select("path", "year")
         .distinct()
-        .write.mode("overwrite")
-        .parquet(f"{location}/unreadable_archives")
+        .write.parquet(f"{location}/unreadable_archives")
     )
     return landing.member_lines(members)
 

@@ -39,9 +39,9 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header line, one file per task."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """UTF-8 CSV with a header line, one file per task; an existing path is kept unless `mode` says otherwise."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=LEDGER_SCHEMA) -> DataFrame:
@@ -49,9 +49,9 @@ def read_csv(spark: SparkSession, path: str, schema=LEDGER_SCHEMA) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def write_parquet_by_year(df: DataFrame, path: str) -> None:
+def write_parquet_by_year(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Parquet partitioned by year; a literal year filter then reads one folder."""
-    df.write.mode("overwrite").partitionBy("year").parquet(path)
+    df.write.mode(mode).partitionBy("year").parquet(path)
 
 
 def replace_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ("year",), path: str | None = None) -> DataFrame:
@@ -96,7 +96,13 @@ def csv_lines(df: DataFrame, decimals: dict[str, int] | None = None) -> DataFram
     return df.select(F.concat_ws(",", *fields).alias("line"))
 
 
-def export_single_csv(df: DataFrame, path: str, order_by: list, decimals: dict[str, int] | None = None) -> None:
+def export_single_csv(
+    df: DataFrame,
+    path: str,
+    order_by: list,
+    decimals: dict[str, int] | None = None,
+    mode: str = "errorifexists",
+) -> None:
     """One ordered CSV file with a header, for a small aggregated result.
 
     The rows are sorted across tasks, then gathered into one task only to write
@@ -114,7 +120,7 @@ def export_single_csv(df: DataFrame, path: str, order_by: list, decimals: dict[s
         .sortWithinPartitions("k", "i")
         .select("line")
     )
-    ordered.write.mode("overwrite").option("lineSep", "\n").text(path)
+    ordered.write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
