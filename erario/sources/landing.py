@@ -116,12 +116,11 @@ def _csv_filings(inputs: DataFrame) -> DataFrame:
 
 def zip_filings(inputs: DataFrame) -> DataFrame:
     """CSV members of ZIP archives as filing rows, plus one status row per bad archive."""
-    # Archives are spread over tasks by path first, so each task expands its
-    # own few archives instead of one task expanding all of a packed split.
-    archives = (
-        inputs.where(F.col("kind") == "zip")
-        .select("path", "year", F.unix_micros("modificationTime").alias("arrived_us"), "content")
-        .repartition("path")
+    # Each task expands the archives of its own input split (bounded by the
+    # split size); the expanded lines are spread over tasks afterwards, so the
+    # compressed bytes are never shuffled.
+    archives = inputs.where(F.col("kind") == "zip").select(
+        "path", "year", F.unix_micros("modificationTime").alias("arrived_us"), "content"
     )
     return archives.mapInArrow(expand_archives, MEMBERS_DDL)
 
