@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.operators import analysis, identity, indicators, quality, refilings, reports
 from erario.plans.batch import arrivals_of
 from erario.sources import landing
+from erario.session import reliable_checkpoint
 from erario.sources.tables import read_landing_files, read_ledger, read_table
 
 
@@ -21,6 +22,12 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_ledger(spark, root)
 
 
+def _arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The landing files' ledger rows, parsed once and checkpointed: the merge
+    reads them several times."""
+    return reliable_checkpoint(arrivals_of(read_landing_files(spark, root)))
+
+
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Distinct reporting entities per year."""
     return indicators.coverage(_ledger(spark, root))
@@ -273,13 +280,13 @@ def quarantine_bad_archives(spark: SparkSession, root: str) -> DataFrame:
 def coverage_with_late_filings(spark: SparkSession, root: str) -> DataFrame:
     """Coverage before and after merging the landing files' returns."""
     ledger = read_ledger(spark, root, classified=False)
-    return refilings.coverage_with_late_filings(ledger, arrivals_of(read_landing_files(spark, root)))
+    return refilings.coverage_with_late_filings(ledger, _arrivals(spark, root))
 
 
 def refiling_changes(spark: SparkSession, root: str) -> DataFrame:
     """Arriving returns' paid function totals against the stored ledger."""
     ledger = read_ledger(spark, root, classified=False)
-    return refilings.refiling_changes(ledger, arrivals_of(read_landing_files(spark, root)))
+    return refilings.refiling_changes(ledger, _arrivals(spark, root))
 
 
 def filing_arrivals(spark: SparkSession, root: str) -> DataFrame:
