@@ -140,11 +140,22 @@ def execution_rate_top(ledger: DataFrame, k: int = 20) -> DataFrame:
     return execution_rate(ledger).limit(k)
 
 
+def year_filter(years: DataFrame) -> Column:
+    """`year` is one of the years of a small frame (one row per year).
+
+    The years become one array through a scalar subquery, so the filter needs
+    no join: a join on a handful of year values would put whole years into
+    single tasks.
+    """
+    chosen = years.agg(F.collect_set("year")).scalar()
+    return F.coalesce(F.array_contains(chosen, F.col("year")), F.lit(False))
+
+
 def yearly_rates(ledger: DataFrame, years: DataFrame | None = None) -> DataFrame:
     """Unrounded paid / committed x 100 per entity-year over all function rows."""
     rows = function_rows(ledger)
     if years is not None:
-        rows = rows.join(years.select("year"), "year", "left_semi")
+        rows = rows.where(year_filter(years))
     pairs = execution_pairs(ledger, ["entity", "year"], rows)
     return pairs.select("entity", "year", safe_pct(F.col("paid"), F.col("committed")).alias("rate"))
 

@@ -241,8 +241,7 @@ def apply_refilings(
     arrivals = arrivals_of(files, landing_root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = spark.read.schema(LEDGER_SCHEMA).parquet(table_path)
-        years = arrivals.select("year").distinct()
-        affected = current.join(years, "year", "left_semi")
+        affected = current.where(indicators.year_filter(arrivals.select("year")))
         merged = merge_refilings(affected, arrivals).select(*LEDGER_COLUMNS)
         merged = reliable_checkpoint(merged)
         (
