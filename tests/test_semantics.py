@@ -130,3 +130,28 @@ def test_median_and_ranking_report(ledger):
 def test_median_even_count(spark):
     df = spark.createDataFrame([(x,) for x in [92.9, 92.8, 98.1, 83.5, None]], "mean_execution_pct double")
     assert reports.median_of(df, "mean_execution_pct").first().median_pct == pytest.approx(92.85)
+
+
+# Twenty-six published mean execution rates (entity names replaced by labels).
+PUBLISHED_RATES = [
+    98.1, 96.9, 96.8, 96.6, 96.4, 96.4, 95.2, 94.5, 94.1, 93.8, 93.5, 92.9, 92.9,
+    92.8, 92.7, 92.0, 91.9, 91.3, 90.8, 90.3, 89.6, 89.2, 88.4, 88.2, 83.9, 83.5,
+]
+
+
+def test_published_rates_median_and_positions(spark):
+    from pyspark.sql import functions as F
+
+    from erario.operators.positions import with_position
+
+    df = spark.createDataFrame(
+        [(f"E{i:02d}", v) for i, v in enumerate(PUBLISHED_RATES, start=1)],
+        "entity string, mean_execution_pct double",
+    )
+    assert reports.median_of(df, "mean_execution_pct").first().median_pct == pytest.approx(92.85)
+    positioned = with_position(
+        df, [], [F.col("mean_execution_pct").desc_nulls_last(), F.col("entity").asc()], num_partitions=3
+    )
+    by_entity = {r.entity: r.position for r in positioned.collect()}
+    assert by_entity["E08"] == 8
+    assert sorted(by_entity.values()) == list(range(1, 27))
