@@ -155,3 +155,16 @@ def test_published_rates_median_and_positions(spark):
     by_entity = {r.entity: r.position for r in positioned.collect()}
     assert by_entity["E08"] == 8
     assert sorted(by_entity.values()) == list(range(1, 27))
+
+
+def test_published_per_capita_values(spark):
+    # One entity, made up for the test, carrying two published paid totals.
+    rows = [
+        ("Prefeitura Municipal de Foco - FF", 9, "FF", 960665, P, "10 - Saúde", "x", Decimal("1262955548.42"), 2024),
+        ("Prefeitura Municipal de Foco - FF", 9, "FF", 960665, P, "12 - Educação", "x", Decimal("687560500.43"), 2024),
+    ]
+    ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    got = {r.account[:2]: r.paid_per_capita for r in indicators.per_capita(ledger, year=2024).collect()}
+    assert got == {"10": 1314.67, "12": 715.71}
+    labels = {r.account[:2]: r.label for r in reports.per_capita_report(ledger, focus="Foco", year=2024).collect()}
+    assert labels == {"10": "R$ 1,315", "12": "R$ 716"}
