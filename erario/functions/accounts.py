@@ -67,10 +67,17 @@ def account_level(
 
 
 def with_account_level(ledger: DataFrame) -> DataFrame:
-    """Add `account_level` unless the ledger already carries it."""
+    """Add `account_level` unless the ledger already carries it.
+
+    The level comes out of a one-element generator, so the patterns run once
+    per row: a filter on the level cannot be pushed below the generator, where
+    it would repeat the pattern matching that the later projection needs too.
+    Filters on other columns still reach the scan.
+    """
     if "account_level" in ledger.columns:
         return ledger
-    return ledger.withColumn("account_level", account_level("account"))
+    level = F.explode(F.array(account_level("account"))).alias("account_level")
+    return ledger.select("*", level)
 
 
 def is_level(level: str) -> Column:

@@ -144,7 +144,7 @@ def replace_table_twice(spark: SparkSession, root: str) -> DataFrame:
 def export_indicator(spark: SparkSession, root: str) -> DataFrame:
     """The execution ranking as one ordered CSV file, read back line by line."""
     path = work_dir(spark, "export-ranking")
-    ranking = indicators.execution_ranking(read_ledger(spark, root))
+    ranking = indicators.execution_ranking(read_ledger(spark, root, classified=False))
     _, _, order, decimals = indicator_export_specs()[2]
     export_single_csv(ranking, path, order, decimals)
     return read_lines(spark, path)
@@ -201,7 +201,7 @@ REPORTS = (
 def report_datasets(spark: SparkSession, root: str) -> DataFrame:
     """The five chart datasets, each kept as its own table; one count row per report."""
     location = work_dir(spark, "reports")
-    ledger = read_ledger(spark, root)
+    ledger = read_ledger(spark, root, classified=False)
     counts = []
     for name, build in REPORTS:
         table = replace_table(build(ledger), f"erario_report_{name}", (), f"{location}/{name}")

@@ -19,7 +19,9 @@ from erario.sources.tables import read_landing_files, read_ledger, read_table
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
-    return read_ledger(spark, root)
+    # The account level is derived by the operators that filter on it, so
+    # queries that never look at levels do not read the account column.
+    return read_ledger(spark, root, classified=False)
 
 
 def _arrivals(spark: SparkSession, root: str) -> DataFrame:
