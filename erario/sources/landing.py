@@ -155,7 +155,12 @@ def filing_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFram
     filing. Lines are then hash-spread over tasks: one filing may hold a large
     share of all lines, and its lines should not all be parsed by one task.
     """
-    rows = filings(files, root).where(F.col("lines").isNotNull())
+    return lines_of_filings(filings(files, root))
+
+
+def lines_of_filings(filed: DataFrame) -> DataFrame:
+    """The exploded, hash-spread lines of a `filings` frame (see `filing_lines`)."""
+    rows = filed.where(F.col("lines").isNotNull())
     exploded = rows.select(
         "path", "member", "year", "arrived_us", "positions",
         F.posexplode("lines").alias("pos", "line"),

@@ -45,7 +45,8 @@ def ingest_batch(
     files = files.persist()
     try:
         folder = f"batch_id={batch_id}"
-        data = landing.data_lines(landing.filing_lines(files, landing_root)).persist()
+        filed = landing.filings(files, landing_root).persist()
+        data = landing.data_lines(landing.lines_of_filings(filed)).persist()
         landing.to_ledger(landing.bound_fields(data)).write.mode("overwrite").partitionBy(
             "year"
         ).parquet(f"{base}/ledger/{folder}")
@@ -53,9 +54,10 @@ def ingest_batch(
             f"{base}/quarantine/{folder}"
         )
         data.unpersist()
-        landing.unreadable_archives(files, landing_root).write.mode("overwrite").parquet(
-            f"{base}/unreadable/{folder}"
-        )
+        filed.where(F.col("status") == "unreadable").select("path", "year").distinct().write.mode(
+            "overwrite"
+        ).parquet(f"{base}/unreadable/{folder}")
+        filed.unpersist()
         # Paths are recorded last: a batch is complete once its paths exist.
         files.select("path", "modificationTime").write.mode("overwrite").parquet(
             f"{base}/processed_paths/{folder}"
