@@ -53,10 +53,3 @@ def stage_sums(
         .agg(*aggs, *extra)
     )
 
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
