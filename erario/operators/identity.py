@@ -1,11 +1,8 @@
-"""Entity identity resolution: connected components of names and codes.
+"""Entity identity resolution: which names and codes denote one entity.
 
-Each ledger row with both an entity name and an entity code links the two.
-Components are found by iterated min-label propagation over the distinct
-(name, code) edges: every name takes the smallest label among its codes and
-every code the smallest label among its names, until nothing changes. The
-number of rounds is bounded by the component diameter; the edge set and the
-labels are checkpointed so the lineage stays short.
+Every ledger row with both a name and a code links the two. Names linked
+through a shared code, and codes through a shared name, belong together, over
+any number of steps; the groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -13,50 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.session import reliable_checkpoint
+from erario.operators.components import connected_components
 
 
-def entity_identity_resolution(ledger: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    edges = (
+def entity_identity_resolution(ledger: DataFrame) -> DataFrame:
+    """One row per entity name that has a code: `entity`, `entity_id` (the
+    smallest code of its group), and the number of names and codes in the group.
+    """
+    name = F.struct(F.col("entity").alias("name"), F.lit(None).cast("bigint").alias("code"))
+    code = F.struct(F.lit(None).cast("string").alias("name"), F.col("entity_code").alias("code"))
+    links = (
         ledger.where(F.col("entity").isNotNull() & F.col("entity_code").isNotNull())
         .select("entity", "entity_code")
         .distinct()
+        .select(name.alias("name_node"), code.alias("code_node"))
     )
-    edges = reliable_checkpoint(edges)
-    name_label = reliable_checkpoint(
-        edges.groupBy("entity").agg(F.min("entity_code").alias("label"))
+    members = connected_components(links, "name_node", "code_node")
+    groups = members.groupBy("component").agg(
+        F.min("node.code").alias("entity_id"),
+        F.count("node.name").alias("component_names"),
+        F.count("node.code").alias("component_codes"),
     )
-    code_label = None
-    for _ in range(max_rounds):
-        code_label = reliable_checkpoint(
-            edges.join(name_label, "entity")
-            .groupBy("entity_code")
-            .agg(F.min("label").alias("label"))
-        )
-        new_name_label = reliable_checkpoint(
-            edges.join(code_label, "entity_code").groupBy("entity").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            new_name_label.alias("n")
-            .join(name_label.alias("o"), "entity")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        name_label = new_name_label
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"entity components did not converge in {max_rounds} rounds")
-
-    names_per = name_label.groupBy("label").agg(F.count(F.lit(1)).alias("component_names"))
-    codes_per = code_label.groupBy("label").agg(F.count(F.lit(1)).alias("component_codes"))
     return (
-        name_label.join(names_per, "label").join(codes_per, "label")
-        .select(
-            "entity",
-            F.col("label").alias("entity_id"),
-            "component_names",
-            "component_codes",
-        )
+        members.where(F.col("node.name").isNotNull())
+        .join(groups, "component")
+        .select(F.col("node.name").alias("entity"), "entity_id", "component_names", "component_codes")
     )

@@ -1,4 +1,4 @@
-"""Session helpers: the shared checkpoint folder and work folders under it."""
+"""Session helpers: the shared checkpoint folder, and work folders and tables under it."""
 
 from __future__ import annotations
 
@@ -44,3 +44,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise `df` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet in the shared checkpoint folder and read it back.
+
+    The rows are computed a single time, survive lost executors, and later
+    plans start from the stored files, whose size Spark then knows.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
