@@ -65,6 +65,10 @@ def benchmark_windows(
 ) -> DataFrame:
     """`item_id, words, shingles` for every window; `shingles` in order of their place."""
 
+    kinds = pa.schema(
+        [("item_id", pa.string()), ("words", pa.string()), ("shingles", pa.list_(pa.int64()))]
+    )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -79,7 +83,8 @@ def benchmark_windows(
                             "item_id": [item] * len(part),
                             "words": [b" ".join(words[i : i + size]).decode() for i in part],
                             "shingles": [shingles[i : i + per_window].view(np.int64) for i in part],
-                        }
+                        },
+                        schema=kinds,
                     )
 
     texts = benchmark.select(F.col(id_col).cast("string").alias("item_id"), F.col(text_col).alias("text"))
