@@ -265,14 +265,10 @@ def subfunction_breakdown(
 
 def load_audit(ledger: DataFrame) -> DataFrame:
     """Rows and distinct entities per year, plus a grand-total row with year NULL."""
-    return (
-        ledger.rollup("year")
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("entity").alias("entity_count"),
-        )
-        .orderBy(F.col("year").asc_nulls_last())
-    )
+    counts = (F.count(F.lit(1)).alias("row_count"), F.count_distinct("entity").alias("entity_count"))
+    # The total is an aggregate of its own, so an empty ledger has one too.
+    total = ledger.agg(*counts).select(F.lit(None).cast("int").alias("year"), "row_count", "entity_count")
+    return ledger.groupBy("year").agg(*counts).unionByName(total).orderBy(F.col("year").asc_nulls_last())
 
 
 def distinct_years(ledger: DataFrame) -> DataFrame:

@@ -24,8 +24,6 @@ _PARTIALS = {
     "classified": "_classified",
     "reference_year": "_reference_year_cte",
     "five_stage_sums": "_five_stage_sums",
-    "execution_rate_rows": "_execution_rate_rows",
-    "ranking": "_ranking_cte",
     "per_capita": "_per_capita_cte",
 }
 

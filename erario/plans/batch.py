@@ -1,14 +1,17 @@
 """Batch workflows that write: the typed ledger table, exports, round trips,
 refiling merges and a year-by-year load that resumes after a stop.
 
-Every job writes into a new folder under the shared checkpoint folder
-(`spark.checkpoint.dir`), so nothing lands on a machine-local path on a
-cluster, and returns what it wrote, read back.
+Named tables lie in the warehouse; exports and intermediate files go to a new
+folder under the shared checkpoint folder (`spark.checkpoint.dir`). So nothing
+lands on a machine-local path on a cluster. Every job returns what it wrote, read back.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from erario.functions.accounts import with_account_level
 from erario.operators import indicators, reports
 from erario.operators.refilings import merge_refilings
 from erario.schema import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
-from erario.session import reliable_checkpoint, work_dir
+from erario.session import materialise, reliable_checkpoint, work_dir
 from erario.sinks.writers import (
     export_single_csv,
     read_csv,
@@ -65,20 +68,19 @@ REFERENCE_YEAR_EXPORTS = ("04", "06")
 # ---------------------------------------------------------------- ledger table
 
 
-def store_ledger(ledger: DataFrame, location: str, table: str = LEDGER_TABLE) -> DataFrame:
+def store_ledger(ledger: DataFrame, table: str = LEDGER_TABLE) -> DataFrame:
     """Write the classified ledger as a named Parquet table partitioned by year,
     replacing whatever the table held, plus its load audit next to it."""
     classified = with_account_level(ledger).select(*CLASSIFIED_COLUMNS)
-    stored = replace_table(classified, table, ("year",), f"{location}/ledger").select(
+    stored = replace_table(classified, table).select(
         *CLASSIFIED_COLUMNS
     )
-    replace_table(indicators.load_audit(stored), f"{table}_audit", (), f"{location}/audit")
+    replace_table(indicators.load_audit(stored), f"{table}_audit", ())
     return stored
 
 
 def consolidate_to_table(
     files: DataFrame,
-    location: str,
     table: str = LEDGER_TABLE,
     landing_root: str = landing.DEFAULT_LANDING_ROOT,
 ) -> DataFrame:
@@ -92,9 +94,9 @@ def consolidate_to_table(
     )
     try:
         ledger = landing.to_ledger(landing.bound_fields(data))
-        stored = store_ledger(ledger, location, table)
+        stored = store_ledger(ledger, table)
         bad = landing.quarantine_bad_lines_of(data)
-        replace_table(bad, f"{table}_quarantine", (), f"{location}/quarantine")
+        replace_table(bad, f"{table}_quarantine", ())
     finally:
         data.unpersist()
     return stored
@@ -102,14 +104,12 @@ def consolidate_to_table(
 
 def consolidate_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Landing files to the stored, typed ledger table (read back by name)."""
-    location = work_dir(spark, "consolidate")
-    return consolidate_to_table(read_landing_files(spark, root), location)
+    return consolidate_to_table(read_landing_files(spark, root))
 
 
 def load_ledger_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored ledger as a named table partitioned by year, read back by name."""
-    location = work_dir(spark, "ledger-table")
-    return store_ledger(read_ledger(spark, root, classified=False), location)
+    return store_ledger(read_ledger(spark, root, classified=False))
 
 
 # ---------------------------------------------------------------- round trips
@@ -131,11 +131,10 @@ def parquet_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def replace_table_twice(spark: SparkSession, root: str) -> DataFrame:
     """Save the ledger under a name twice in replace mode and read it by name."""
-    location = work_dir(spark, "replace-table")
     ledger = read_ledger(spark, root, classified=False).select(*LEDGER_COLUMNS)
     name = "erario_ledger_replaced"
-    replace_table(ledger, name, ("year",), location)
-    return replace_table(ledger, name, ("year",), location).select(*LEDGER_COLUMNS)
+    replace_table(ledger, name)
+    return replace_table(ledger, name).select(*LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------------------- exports
@@ -162,12 +161,10 @@ def write_indicator_exports(ledger: DataFrame, location: str) -> DataFrame:
         if number in REFERENCE_YEAR_EXPORTS and not has_reference:
             continue
         path = f"{location}/{number}_{name}"
-        export_single_csv(getattr(indicators, name)(ledger), path, order, decimals)
+        result = materialise(getattr(indicators, name)(ledger), name)
+        export_single_csv(result, path, order, decimals)
         counts.append(
-            read_lines(spark, path)
-            .where(F.col("line_no") > 1)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(number).alias("indicator"), "row_count")
+            result.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(number).alias("indicator"), "row_count")
         )
     out = counts[0]
     for c in counts[1:]:
@@ -178,14 +175,14 @@ def write_indicator_exports(ledger: DataFrame, location: str) -> DataFrame:
 def indicator_exports(spark: SparkSession, root: str) -> DataFrame:
     """The six indicators computed on the stored ledger table and exported."""
     location = work_dir(spark, "indicator-exports")
-    stored = store_ledger(read_ledger(spark, root, classified=False), f"{location}/table")
+    stored = store_ledger(read_ledger(spark, root, classified=False))
     return write_indicator_exports(stored, f"{location}/exports")
 
 
 def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Landing files to the ledger table, then the six indicator exports."""
     location = work_dir(spark, "refresh")
-    stored = consolidate_to_table(read_landing_files(spark, root), f"{location}/table")
+    stored = consolidate_to_table(read_landing_files(spark, root))
     return write_indicator_exports(stored, f"{location}/exports")
 
 
@@ -200,11 +197,10 @@ REPORTS = (
 
 def report_datasets(spark: SparkSession, root: str) -> DataFrame:
     """The five chart datasets, each kept as its own table; one count row per report."""
-    location = work_dir(spark, "reports")
     ledger = read_ledger(spark, root, classified=False)
     counts = []
     for name, build in REPORTS:
-        table = replace_table(build(ledger), f"erario_report_{name}", (), f"{location}/{name}")
+        table = replace_table(build(ledger), f"erario_report_{name}", ())
         counts.append(
             table.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("report"), "row_count"
@@ -250,9 +246,12 @@ def apply_refilings(
             .partitionBy("year")
             .parquet(table_path)
         )
-        # Each merge appends its quarantined lines to a log beside the table.
+        # Each set of files has its own folder beside the table, so merging the same
+        # files again replaces their quarantined lines.
         bad = landing.quarantine_bad_lines(files, landing_root)
-        bad.write.mode("append").parquet(f"{table_path.rstrip('/')}_quarantine")
+        folders = files.select(F.xxhash64("path", "modificationTime").alias("file"))
+        batch = folders.agg(F.hex(F.bit_xor("file"))).first()[0] or "none"
+        bad.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}_quarantine/batch={batch}")
     finally:
         arrivals.unpersist()
     return spark.read.schema(LEDGER_SCHEMA).parquet(table_path).select(*LEDGER_COLUMNS)
@@ -278,43 +277,59 @@ def load_by_year(
 ) -> DataFrame:
     """Consolidate the landing files one year folder at a time into `location`.
 
-    Each year's rows replace that year's folder; a marker recording the year
-    is written only after its data. A rerun skips marked years and rewrites an
-    unmarked (possibly half-written) year, so no year is missing or doubled.
-    `stop_after` stops after that many newly loaded years (to test resuming).
+    Each year's rows replace that year's folder, and the list of the files they came
+    from is written after them. A rerun loads a year again if its files are not the
+    listed ones: because it was never finished, or because a filing arrived, changed or
+    was withdrawn since. So the table always ends as one uninterrupted load would leave it.
+    `stop_after` stops after that many loaded years (to test resuming).
     """
     data_path = f"{location}/data"
-    marker_path = f"{location}/loaded_years"
-    listing = landing.list_landing_inputs(files, landing_root)
-    years = [r["year"] for r in listing.select("year").distinct().orderBy("year").collect()]
-    done = _loaded_years(spark, marker_path)
+    listing = (
+        landing.landing_inputs(files, landing_root)
+        .withColumn("file", F.xxhash64("path", "modificationTime", "content"))
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("n_files"), F.bit_xor("file").alias("files"))
+    )
+    present = {r["year"]: (r["n_files"], r["files"]) for r in listing.collect()}
     loaded = 0
-    for year in years:
-        if year in done:
+    for year in sorted(present):
+        state_path = f"{location}/loaded_files/{year}"
+        if present[year] == _loaded_files(spark, state_path):
             continue
         if stop_after is not None and loaded >= stop_after:
             break
         year_files = files.where(F.col("path").startswith(f"{landing_root.rstrip('/')}/{year}/"))
         rows = landing.consolidate_ledger(year_files, landing_root).where(F.col("year") == year)
         rows.drop("year").write.mode("overwrite").parquet(f"{data_path}/year={year}")
-        spark.createDataFrame([(year,)], "year int").write.mode("append").parquet(marker_path)
+        state = spark.createDataFrame([present[year]], "n_files long, files long")
+        state.write.mode("overwrite").parquet(state_path)
         loaded += 1
-    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(data_path).select(*CLASSIFIED_COLUMNS)
+    if not present:
+        return spark.createDataFrame([], CLASSIFIED_SCHEMA).select(*CLASSIFIED_COLUMNS)
+    stored = spark.read.schema(CLASSIFIED_SCHEMA).parquet(data_path)
+    return stored.where(F.col("year").isin(*present)).select(*CLASSIFIED_COLUMNS)
 
 
-def _loaded_years(spark: SparkSession, marker_path: str) -> set[int]:
+def _loaded_files(spark: SparkSession, state_path: str) -> tuple | None:
+    """Number and combined hash of the files a year was loaded from; None if it never was."""
     try:
-        return {r["year"] for r in spark.read.parquet(marker_path).collect()}
-    except Exception as exc:  # no marker folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
+        state = spark.read.parquet(state_path).collect()
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
         raise
+    return tuple(state[0]) if state else None
 
 
 def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the landing files year by year into a new location; returns the final table."""
-    location = work_dir(spark, "year-load")
-    return load_by_year(spark, read_landing_files(spark, root), location)
+    """Load the landing files year by year; returns the final table.
+
+    The location depends on the data folder only, so a run that was stopped is
+    continued by the next one.
+    """
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    name = hashlib.sha256(root.encode()).hexdigest()[:16]
+    return load_by_year(spark, read_landing_files(spark, root), f"{base}/erario-year-load/{name}")
 
 
 # ---------------------------------------------------------------- ingest side outputs
@@ -341,6 +356,5 @@ def unzip_archives_reported(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_next_to_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Consolidate the landing files into the ledger table and return the
     quarantine table written next to it (bad lines with their reasons)."""
-    location = work_dir(spark, "quarantine")
-    consolidate_to_table(read_landing_files(spark, root), location)
+    consolidate_to_table(read_landing_files(spark, root))
     return spark.table(f"{LEDGER_TABLE}_quarantine")

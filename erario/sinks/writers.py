@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +57,21 @@ def write_parquet_by_year(df: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def replace_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ("year",), path: str | None = None) -> DataFrame:
-    """Replace a named table as a whole with the frame's rows; return it by name."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Replace a named table as a whole with the frame's rows; return it by name.
+
+    The rows are written to a new folder below `path` (the warehouse by default)
+    first, and only then does the name point to them. If writing fails, the table still
+    holds what it held. Files of earlier versions are not deleted.
+    """
+    spark = df.sparkSession
+    base = path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}_versions"
+    version = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(version)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=version, source="parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)
 
 
 def _csv_field(c) -> F.Column:

@@ -2,8 +2,8 @@
 
 Spark has no ZIP codec, so each archive row is expanded by a small Python
 function run through `mapInArrow`: a task opens its archives, decodes every
-`.csv` member as ISO-8859-1 and yields one row per member with the member's
-lines, in bounded Arrow batches. Nothing is extracted to disk and nothing
+`.csv` member as ISO-8859-1 and yields its lines in chunks of bounded size, each
+with the member's header line. Nothing is extracted to disk and nothing
 passes the driver. Splitting the lines into fields happens afterwards, in the
 JVM, exactly as for plain CSV files.
 """
@@ -13,12 +13,14 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from erario.schema import FILING_CHARSET
+from erario.schema import FILING_CHARSET, HEADER_LINE_NO
 
 # Status markers for archive-level outcomes (member NULL, lines NULL).
 UNREADABLE = "unreadable"
@@ -32,36 +34,57 @@ MEMBERS_SCHEMA = pa.schema(
         ("year", pa.int32()),
         ("arrived_us", pa.int64()),
         ("status", pa.string()),
+        ("offset", pa.int32()),
+        ("header", pa.string()),
         ("lines", pa.list_(pa.string())),
     ]
 )
 MEMBERS_DDL = (
-    "path string, member string, year int, arrived_us bigint, status string, lines array<string>"
+    "path string, member string, year int, arrived_us bigint, status string, offset int, "
+    "header string, lines array<string>"
 )
-# A batch is flushed once it holds this many lines.
-BATCH_LINES = 200_000
+# A row holds at most this many lines of a member, and a batch is flushed once it holds as many.
+CHUNK_LINES = 50_000
+# What the reader raises for damaged, truncated, encrypted or unsupported archives and members.
+DAMAGED = (
+    zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, OSError, ValueError, EOFError,
+)
+
+
+def _text(line: bytes) -> str:
+    """A line as text, without its LF and a CR just before it."""
+    text = line.decode(FILING_CHARSET)
+    return text.removesuffix("\n").removesuffix("\r") if text.endswith("\n") else text.removesuffix("\r")
 
 
-def split_lines(data: bytes) -> list[str]:
-    """Lines of ISO-8859-1 bytes, split at LF, a CR just before the LF dropped.
+def _member_chunks(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[tuple]:
+    """(offset, header, lines) of a member, `CHUNK_LINES` lines at a time.
 
-    The empty piece after a final line ending is not a line; empty lines in
-    between are kept.
+    The member is read through once before, so a damaged one gives an error here
+    and not after some of its lines are out.
     """
-    pieces = data.decode(FILING_CHARSET).split("\n")
-    if pieces and pieces[-1] == "":
-        pieces.pop()
-    return [p[:-1] if p.endswith("\r") else p for p in pieces]
+    with archive.open(info) as data:
+        while data.read(1 << 20):
+            pass
+    offset, header = 0, None
+    with archive.open(info) as data:
+        while lines := [_text(line) for line in islice(data, CHUNK_LINES)]:
+            if offset == 0 and len(lines) >= HEADER_LINE_NO:
+                header = lines[HEADER_LINE_NO - 1]
+            yield offset, header, lines
+            offset += len(lines)
+    if offset == 0:
+        yield 0, None, []
 
 
 def _archive_rows(path: str, year, arrived_us, content: bytes) -> Iterator[tuple]:
     def status(kind: str) -> tuple:
-        return (path, None, year, arrived_us, kind, None)
+        return (path, None, year, arrived_us, kind, None, None, None)
 
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = [m for m in archive.infolist() if not m.is_dir()]
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
+    except DAMAGED:
         yield status(UNREADABLE)
         return
     if not members:
@@ -73,11 +96,10 @@ def _archive_rows(path: str, year, arrived_us, content: bytes) -> Iterator[tuple
         return
     for info in csvs:
         try:
-            data = archive.read(info)
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
+            for chunk in _member_chunks(archive, info):
+                yield (path, info.filename, year, arrived_us, None, *chunk)
+        except DAMAGED:
             yield status(UNREADABLE)
-            continue
-        yield (path, info.filename, year, arrived_us, None, split_lines(data))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -100,8 +122,8 @@ def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
             for row in rows:
                 pending.append(row)
-                pending_lines += len(row[5] or ())
-                if pending_lines >= BATCH_LINES:
+                pending_lines += len(row[-1] or ())
+                if pending_lines >= CHUNK_LINES:
                     yield _batch(pending)
                     pending, pending_lines = [], 0
     if pending:

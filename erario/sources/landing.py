@@ -30,8 +30,8 @@ from erario.sources.archives import MEMBERS_DDL, expand_archives
 
 DEFAULT_LANDING_ROOT = "file:/data/landing"
 
-# ';' outside double quotes: an even number of quotes follows it.
-_FIELD_SPLIT = r';(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a separating ';'. Filings are ISO-8859-1 text, which cannot hold this character.
+_SEPARATOR = "\ue000"
 
 
 def qualified_root(root: str) -> str:
@@ -110,6 +110,8 @@ def _csv_filings(inputs: DataFrame) -> DataFrame:
         "year",
         F.unix_micros("modificationTime").alias("arrived_us"),
         F.lit(None).cast("string").alias("status"),
+        F.lit(0).alias("offset"),
+        F.when(F.size(lines) >= HEADER_LINE_NO, F.get(lines, F.lit(HEADER_LINE_NO - 1))).alias("header"),
         lines.alias("lines"),
     )
 
@@ -126,21 +128,17 @@ def zip_filings(inputs: DataFrame) -> DataFrame:
 
 
 def filings(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    """One row per filing (plain CSV file or CSV archive member) with its lines.
+    """Filings (plain CSV files and CSV archive members) with their lines.
 
     Columns: path, member (NULL for plain files), year, arrived_us, status,
-    lines. Status rows (lines NULL) mark unreadable, empty or CSV-less
-    archives. Each filing also gets its header line and, for every required
-    column, the field position its header gives it (0 when absent).
+    offset, header, lines. A long archive member has several rows, and `offset`
+    lines stand before those of a row. Status rows (lines NULL) mark unreadable,
+    empty or CSV-less archives. Each row also gets the filing's header line and,
+    for every required column, the field position its header gives it (0 when absent).
     """
     inputs = landing_inputs(files, root)
     rows = _csv_filings(inputs).unionByName(zip_filings(inputs))
-    header = F.when(
-        F.size("lines") >= HEADER_LINE_NO, F.element_at("lines", HEADER_LINE_NO)
-    )
-    with_header = rows.withColumn("header", header).withColumn(
-        "header_names", header_names(F.col("header"))
-    )
+    with_header = rows.withColumn("header_names", header_names(F.col("header")))
     positions = F.array(
         *[F.array_position("header_names", F.lit(h)).cast("int") for h in REQUIRED_HEADERS]
     )
@@ -162,12 +160,12 @@ def lines_of_filings(filed: DataFrame) -> DataFrame:
     """The exploded, hash-spread lines of a `filings` frame (see `filing_lines`)."""
     rows = filed.where(F.col("lines").isNotNull())
     exploded = rows.select(
-        "path", "member", "year", "arrived_us", "positions",
+        "path", "member", "year", "arrived_us", "positions", "offset",
         F.posexplode("lines").alias("pos", "line"),
     )
     return exploded.select(
-        "path", "member", "year", (F.col("pos") + 1).cast("int").alias("line_no"), "line",
-        "positions", "arrived_us",
+        "path", "member", "year", (F.col("offset") + F.col("pos") + 1).cast("int").alias("line_no"),
+        "line", "positions", "arrived_us",
     ).repartition("path", "member", "line_no")
 
 
@@ -175,8 +173,10 @@ def member_lines(members: DataFrame) -> DataFrame:
     """Numbered lines of expanded archive members (status rows give no line)."""
     rows = members.where(F.col("lines").isNotNull())
     return rows.select(
-        "path", "member", "year", F.posexplode("lines").alias("pos", "line")
-    ).select("path", "member", "year", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+        "path", "member", "year", "offset", F.posexplode("lines").alias("pos", "line")
+    ).select(
+        "path", "member", "year", (F.col("offset") + F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
 
 
 def unzip_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
@@ -184,18 +184,17 @@ def unzip_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFr
     return member_lines(zip_filings(landing_inputs(files, root)))
 
 
-def unreadable_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    members = zip_filings(landing_inputs(files, root))
-    return members.where(F.col("status") == "unreadable").select("path", "year").distinct()
-
-
 def raw_fields(line: Column) -> Column:
     """Fields of a ';' line split outside double quotes, still quoted as filed.
 
-    Lines without a quote take a plain split; only quoted lines need the
-    quote-aware pattern.
+    A ';' separates fields when an even number of quotes stands before it. Only
+    lines with a quote need that look; others take a plain split.
     """
-    return F.when(line.contains('"'), F.split(line, _FIELD_SPLIT, -1)).otherwise(
+    outside = F.transform(
+        F.split(line, '"', -1),
+        lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(";"), F.lit(_SEPARATOR))).otherwise(part),
+    )
+    return F.when(line.contains('"'), F.split(F.array_join(outside, '"'), _SEPARATOR, -1)).otherwise(
         F.split(line, ";", -1)
     )
 
@@ -315,7 +314,7 @@ def header_layouts(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFr
 
     Fails, naming a filing, when a layout lacks a required column.
     """
-    with_header = filings(files, root).where(F.col("header").isNotNull())
+    with_header = filings(files, root).where(F.col("header").isNotNull() & (F.col("offset") == 0))
     layouts = with_header.groupBy(F.col("header_names").alias("header")).agg(
         F.count(F.lit(1)).alias("file_count"),
         sorted_distinct("year").alias("years"),
@@ -363,14 +362,19 @@ def quarantine_bad_archives(files: DataFrame, root: str = DEFAULT_LANDING_ROOT)
     archive_level = rows.where(F.col("status").isNotNull()).select(
         "path", F.lit(None).cast("string").alias("member"), "year", F.col("status").alias("reason")
     ).distinct()
-    data = F.slice("lines", HEADER_LINE_NO + 1, F.greatest(F.size("lines") - HEADER_LINE_NO, F.lit(1)))
-    has_data = F.exists(data, lambda x: x != F.lit(""))
-    reason = F.when(F.size("lines") < HEADER_LINE_NO, F.lit("no_header")).when(
-        (F.size("lines") == HEADER_LINE_NO) | ~has_data, F.lit("no_data")
+    has_data = F.exists(
+        F.transform("lines", lambda x, i: (x != F.lit("")) & (i + F.col("offset") >= HEADER_LINE_NO)), lambda x: x
+    )
+    filing_level = (
+        rows.where(F.col("status").isNull())
+        .groupBy("path", "member", "year")
+        .agg(F.max(has_data).alias("has_data"), F.max(F.col("offset") + F.size("lines")).alias("n_lines"))
+        .where(~F.col("has_data"))
+        .select(
+            "path", "member", "year",
+            F.when(F.col("n_lines") < HEADER_LINE_NO, "no_header").otherwise("no_data").alias("reason"),
+        )
     )
-    filing_level = rows.where(F.col("status").isNull()).select(
-        "path", "member", "year", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
     return archive_level.unionByName(filing_level)
 
 

@@ -95,7 +95,7 @@ def coverage_batch(new_pairs: DataFrame, batch_id: int, location: str) -> None:
     """Add one micro-batch of first-seen (year, entity) pairs to the running counts."""
     spark = new_pairs.sparkSession
     base = location.rstrip("/")
-    added = new_pairs.groupBy("year").agg(F.count(F.lit(1)).alias("added"))
+    added = new_pairs.groupBy("year").agg(F.count("entity").alias("added"))
     earlier = _earlier_batches(spark, f"{base}/counts", batch_id)
     if earlier is not None:
         earlier = earlier.where(F.col("batch_id") < F.lit(batch_id))
@@ -127,11 +127,8 @@ def coverage_stream(
     previous counts.
     """
     rows = landing.consolidate_ledger(files_stream, landing_root)
-    pairs = (
-        rows.where(F.col("entity").isNotNull())
-        .select("year", "entity")
-        .dropDuplicates(["year", "entity"])
-    )
+    # Pairs without an entity add nothing, but they make their year appear.
+    pairs = rows.select("year", "entity").dropDuplicates(["year", "entity"])
     writer = pairs.writeStream.foreachBatch(
         lambda df, batch_id: coverage_batch(df, batch_id, location)
     ).option("checkpointLocation", checkpoint).outputMode("append")

@@ -164,3 +164,33 @@ def test_unzip_with_report_and_quarantine_table(spark, data_dir):
     bad = batch.quarantine_next_to_ledger(spark, root)
     want_bad = landing.quarantine_bad_lines(files)
     assert bad.exceptAll(want_bad).count() == 0 and want_bad.exceptAll(bad).count() == 0
+
+
+def test_late_filing_enters_a_loaded_year(spark, data_dir):
+    """A file that arrives for a year already loaded brings exactly its rows."""
+    files = read_landing_files(spark, f"{data_dir}/sf0.01")
+    late = files.orderBy("path").where("path rlike '/[0-9]{4}/'").first()["path"]
+    location = tempfile.mkdtemp(prefix="late-filing-")
+    batch.load_by_year(spark, files.where(files["path"] != late), location)
+    final = batch.load_by_year(spark, files, location)
+    want = landing.consolidate_ledger(files)
+    assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
+    assert batch.load_by_year(spark, files.where("false"), location).count() == 0
+
+
+def test_failed_replacement_keeps_the_table(spark):
+    from pyspark.sql import functions as F
+
+    from erario.sinks.writers import replace_table
+
+    old = spark.createDataFrame([(1, 2020), (2, 2021)], "x int, year int")
+    assert replace_table(old, "erario_replaced").count() == 2
+    broken = old.withColumn("x", F.raise_error(F.lit("made to fail")).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(broken, "erario_replaced")
+    assert sorted(tuple(r) for r in spark.table("erario_replaced").collect()) == [(1, 2020), (2, 2021)]
+
+
+def test_empty_ledger_has_a_total(spark):
+    empty = spark.createDataFrame([], LEDGER_SCHEMA)
+    assert [tuple(r) for r in indicators.load_audit(empty).collect()] == [(None, 0, 0)]

@@ -132,39 +132,28 @@ def test_median_even_count(spark):
     assert reports.median_of(df, "mean_execution_pct").first().median_pct == pytest.approx(92.85)
 
 
-# Twenty-six published mean execution rates (entity names replaced by labels).
-PUBLISHED_RATES = [
-    98.1, 96.9, 96.8, 96.6, 96.4, 96.4, 95.2, 94.5, 94.1, 93.8, 93.5, 92.9, 92.9,
-    92.8, 92.7, 92.0, 91.9, 91.3, 90.8, 90.3, 89.6, 89.2, 88.4, 88.2, 83.9, 83.5,
-]
-
-
-def test_published_rates_median_and_positions(spark):
+def test_positions_and_median_of_many_rates(spark):
+    """Forty made-up rates, 60.0 to 79.5 in steps of half a point: the median is 69.75."""
     from pyspark.sql import functions as F
 
     from erario.operators.positions import with_position
 
-    df = spark.createDataFrame(
-        [(f"E{i:02d}", v) for i, v in enumerate(PUBLISHED_RATES, start=1)],
-        "entity string, mean_execution_pct double",
-    )
-    assert reports.median_of(df, "mean_execution_pct").first().median_pct == pytest.approx(92.85)
-    positioned = with_position(
-        df, [], [F.col("mean_execution_pct").desc_nulls_last(), F.col("entity").asc()], num_partitions=3
+    rates = spark.createDataFrame(
+        [(f"E{i:02d}", 60 + i / 2) for i in range(40)], "entity string, mean_execution_pct double"
     )
-    by_entity = {r.entity: r.position for r in positioned.collect()}
-    assert by_entity["E08"] == 8
-    assert sorted(by_entity.values()) == list(range(1, 27))
+    assert reports.median_of(rates, "mean_execution_pct").first().median_pct == 69.75
+    positioned = with_position(rates, [], [F.desc("mean_execution_pct"), F.asc("entity")], num_partitions=3)
+    assert {r.entity: r.position for r in positioned.collect()} == {f"E{i:02d}": 40 - i for i in range(40)}
 
 
-def test_published_per_capita_values(spark):
-    # One entity, made up for the test, carrying two published paid totals.
-    rows = [
-        ("Prefeitura Municipal de Foco - FF", 9, "FF", 960665, P, "10 - Saúde", "x", Decimal("1262955548.42"), 2024),
-        ("Prefeitura Municipal de Foco - FF", 9, "FF", 960665, P, "12 - Educação", "x", Decimal("687560500.43"), 2024),
-    ]
-    ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+def test_per_capita_values_and_labels(spark):
+    """A made-up town of 4,000 people: 5,000,000 and 1,001,000 give 1250.0 and 250.25 each."""
+    town = ("Prefeitura Municipal de Foco - FF", 9, "FF", 4000, P)
+    ledger = spark.createDataFrame(
+        [(*town, "10 - Saúde", "x", Decimal("5000000"), 2024), (*town, "12 - Educação", "x", Decimal("1001000"), 2024)],
+        LEDGER_SCHEMA,
+    )
     got = {r.account[:2]: r.paid_per_capita for r in indicators.per_capita(ledger, year=2024).collect()}
-    assert got == {"10": 1314.67, "12": 715.71}
+    assert got == {"10": 1250.0, "12": 250.25}
     labels = {r.account[:2]: r.label for r in reports.per_capita_report(ledger, focus="Foco", year=2024).collect()}
-    assert labels == {"10": "R$ 1,315", "12": "R$ 716"}
+    assert labels == {"10": "R$ 1,250", "12": "R$ 250"}
