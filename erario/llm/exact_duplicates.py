@@ -52,7 +52,8 @@ def sorted_runs(
         last, digest, place = None, None, 0
         for batch in batches:
             digests, heads = [], []
-            for plain in batch.column("plain").to_pylist():
+            for value in batch.column("plain"):
+                plain = value.as_py()
                 heads.append(plain != last)
                 if plain != last:
                     last, digest = plain, hashlib.sha256(plain.encode()).hexdigest()

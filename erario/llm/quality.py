@@ -26,15 +26,17 @@ TOKENS = re.compile(r"[^\W_]+|[^\w\s]+|_+").findall
 #: Stands for a word that is the same as the one before it.
 REPEATED = np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: A task remembers the hashes of this many words, then starts anew.
-REMEMBERED = 300_000
+#: A task remembers the hashes of this many words of ordinary length, then starts anew.
+REMEMBERED, ORDINARY_CHARS = 200_000, 64
 
 
 class WordHashes(dict):
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word[:1000])
+        value = xxhash.xxh64_intdigest(word)
+        if len(word) <= ORDINARY_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = value
         return value
 
 
