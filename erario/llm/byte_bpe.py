@@ -126,7 +126,8 @@ def with_token_ids(
         for texts in columns:
             yield pa.array([encoder.encode(t.as_py()) for t in texts], pa.binary())
 
-    return documents.withColumn(ids_col, encode(documents[text_col]))
+    # Otherwise Spark may encode again for each use of the ids.
+    return documents.withColumn(ids_col, encode.asNondeterministic()(documents[text_col]))
 
 
 def with_decoded_text(
