@@ -16,6 +16,7 @@ from erario.operators.indicators import (
     execution_rate,
     per_capita,
 )
+from erario.operators.positions import with_position
 from erario.operators.quality import FIVE_STAGES
 from erario.schema import (
     LEVEL_SUBFUNCTION,
@@ -60,6 +61,41 @@ def carryover_by_function(ledger: DataFrame) -> DataFrame:
     return out.withColumn("position", F.row_number().over(w))
 
 
+def carryover_by_entity(ledger: DataFrame) -> DataFrame:
+    """Entities ranked per year by the share of committed money carried over unpaid.
+
+    A return without carry-over amounts has no share and stands last.
+    """
+    sums = stage_sums(
+        function_rows(ledger).where(F.col("entity").isNotNull()),
+        ["entity", "year"],
+        {"committed": STAGE_COMMITTED, "carry_over": (STAGE_CARRY_UNPROCESSED, STAGE_CARRY_PROCESSED)},
+    )
+    shares = sums.select(
+        "entity", "year", "committed", "carry_over",
+        round_half_away(safe_pct(F.col("carry_over"), F.col("committed")), 1).alias("carry_pct"),
+    )
+    # A year holds every entity, so positions are counted over all tasks.
+    return with_position(shares, ["year"], [F.col("carry_pct").desc_nulls_last(), F.col("entity").asc()])
+
+
+def execution_rate_by_stage_flow(ledger: DataFrame) -> DataFrame:
+    """Committed, settled and paid per entity, function and year, with both carry-over
+    stages and the share that each step passes on."""
+    rows = function_rows(ledger).where(F.col("entity").isNotNull())
+    sums = stage_sums(rows, ["entity", "account", "year"], FIVE_STAGES)
+
+    def passed_on(part: str, whole: str):
+        return round_half_away(safe_pct(F.col(part), F.col(whole)), 1)
+
+    return sums.select(
+        "entity", "account", "year", "committed", "settled", "paid", "carry_unprocessed", "carry_processed",
+        passed_on("settled", "committed").alias("settled_pct"),
+        passed_on("paid", "settled").alias("paid_pct"),
+        passed_on("paid", "committed").alias("execution_pct"),
+    )
+
+
 def best_worst_by_function(ledger: DataFrame) -> DataFrame:
     """Highest and lowest execution rate per function and year, ties to the smaller name."""
     rates = execution_rate(ledger, ordered=False).where(F.col("execution_pct").isNotNull())
@@ -181,7 +217,7 @@ def per_capita_change(ledger: DataFrame) -> DataFrame:
 
 def peer_comparison(ledger: DataFrame, year: int | None = None, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
     """Each per-capita value against the mean of its function over all entities."""
-    pc = per_capita(ledger, year=year, min_share=min_share)
+    pc = per_capita(ledger, year=year, min_share=min_share, ordered=False)
     means = pc.groupBy("account").agg(F.avg("paid_per_capita").alias("peer_mean"))
     # The means table has one row per function label; adaptive execution
     # broadcasts it when its measured size allows, else it is shuffled.

@@ -183,13 +183,17 @@ def per_capita(
     year: int | None = None,
     min_entities: int | None = None,
     min_share: float = DEFAULT_MIN_SHARE,
+    ordered: bool = True,
 ) -> DataFrame:
-    """Paid per inhabitant per entity, function and population in one year."""
+    """Paid per inhabitant per entity, function and population in one year.
+
+    Without `ordered` the rows come in no order, for use in further aggregates.
+    """
     ref = _reference_year_value(ledger, year, min_entities, min_share)
     rows = function_rows(ledger).where(
         (F.col("stage") == F.lit(STAGE_PAID)) & (F.col("year") == ref)
     )
-    return (
+    amounts = (
         rows.groupBy("entity", "account", "population")
         .agg(F.sum("amount").alias("paid"))
         .select(
@@ -201,12 +205,14 @@ def per_capita(
                 "paid_per_capita"
             ),
         )
-        .orderBy(
-            F.col("account").asc_nulls_last(),
-            F.col("paid_per_capita").desc_nulls_last(),
-            F.col("entity").asc_nulls_last(),
-            F.col("population").asc_nulls_last(),
-        )
+    )
+    if not ordered:
+        return amounts
+    return amounts.orderBy(
+        F.col("account").asc_nulls_last(),
+        F.col("paid_per_capita").desc_nulls_last(),
+        F.col("entity").asc_nulls_last(),
+        F.col("population").asc_nulls_last(),
     )
 
 

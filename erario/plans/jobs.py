@@ -334,3 +334,19 @@ def refiling_changes(spark: SparkSession, root: str) -> DataFrame:
 def filing_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Input files, returns and arrival window per year folder."""
     return landing.filing_arrivals(read_landing_files(spark, root))
+
+
+def late_filing_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How late each arriving return is, and whether it corrects one already held."""
+    ledger = read_ledger(spark, root, classified=False)
+    return refilings.late_filing_delay(_arrivals(spark, root), ledger)
+
+
+def carryover_by_entity(spark: SparkSession, root: str) -> DataFrame:
+    """Entities ranked per year by the share of committed money carried over."""
+    return analysis.carryover_by_entity(_ledger(spark, root))
+
+
+def execution_rate_by_stage_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Where each entity's money stops between commitment and payment."""
+    return analysis.execution_rate_by_stage_flow(_ledger(spark, root))
