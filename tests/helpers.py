@@ -1,4 +1,4 @@
-"""Comparison helpers for tests: multiset and ordered equality with float tolerance."""
+"""Comparison helpers for tests: multiset and ordered equality, exact for decimals, with a tolerance for floats."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from decimal import Decimal
 
 
 def normalise(v):
-    if isinstance(v, Decimal):
-        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (list, tuple)):
@@ -22,14 +20,18 @@ def rows_of(values) -> list[tuple]:
 
 def _sort_key(row):
     return tuple(
-        (x is None, type(x).__name__, round(x, 6) if isinstance(x, float) else x) for x in row
+        (x is None, isinstance(x, str), round(float(x), 2) if isinstance(x, (float, Decimal)) else str(x))
+        if not isinstance(x, int) else (False, False, float(x))
+        for x in row
     )
 
 
 def close(a, b) -> bool:
     if isinstance(a, bool) or isinstance(b, bool):
         return a == b
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+    if isinstance(a, Decimal) and isinstance(b, (Decimal, int)):
+        return a == b
+    if isinstance(a, (int, float, Decimal)) and isinstance(b, (int, float, Decimal)):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
