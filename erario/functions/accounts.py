@@ -7,10 +7,13 @@ The stored label is never changed; only the level is derived from it.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from erario.functions.text import UNICODE_WHITESPACE, strip_ws
 from erario.schema import (
@@ -103,3 +106,25 @@ def subfunction_code(account: Column | str = "account") -> Column:
 def residual_function_code(account: Column | str = "account") -> Column:
     """Function code of a residual label 'FUNN - ...': characters 3 to 4."""
     return F.substring(_left_stripped(account), 3, 2)
+
+
+# Text of characters below U+0300 only, where the combining accents start, is composed already.
+UNCOMPOSED_PATTERN = r"[^\x{0000}-\x{02FF}]"
+
+
+@F.pandas_udf(T.StringType())
+def _composed(labels: pd.Series) -> pd.Series:
+    return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+
+
+def normalised_label(account: Column | str = "account") -> Column:
+    """One spelling per label: accents composed, outer white space removed, and the first
+    dash between single spaces.
+
+    Spark has no built-in to compose accents (NFC), so labels that may need it go through
+    an Arrow-batched UDF; it gets NULL for all others.
+    """
+    account = F.col(account) if isinstance(account, str) else account
+    uncomposed = account.rlike(UNCOMPOSED_PATTERN)
+    text = F.coalesce(_composed(F.when(uncomposed, account)), account)
+    return F.regexp_replace(strip_ws(text), r"(?U)^([^-]*?)\s*-\s*", "$1 - ")

@@ -96,6 +96,37 @@ def execution_rate_by_stage_flow(ledger: DataFrame) -> DataFrame:
     )
 
 
+def excess_paid_vs_carryover(ledger: DataFrame) -> DataFrame:
+    """Functions in which an entity paid more than it committed in a year, and whether the
+    money carried over from the year before covers the excess.
+
+    Entities and functions are matched by code, so respelled names do not break a series.
+    Without a carry-over of the year before, `is_covered` is NULL.
+    """
+    coded = ledger.where(F.col("entity_code").isNotNull())
+    sums = stage_sums(
+        function_rows(coded).withColumn("function_code", function_code("account")),
+        ["entity_code", "function_code", "year"],
+        {
+            "committed": STAGE_COMMITTED,
+            "paid": STAGE_PAID,
+            "carry_over": (STAGE_CARRY_UNPROCESSED, STAGE_CARRY_PROCESSED),
+        },
+    )
+    # One row per year in each group: the frame is exactly the year before.
+    year_before = Window.partitionBy("entity_code", "function_code").orderBy("year").rangeBetween(-1, -1)
+    excesses = sums.withColumn("prior_carry_over", F.first("carry_over").over(year_before)).where(
+        F.col("paid") > F.col("committed")
+    )
+    names = coded.groupBy("entity_code").agg(F.min("entity").alias("name"))
+    excess = F.col("paid") - F.col("committed")
+    return excesses.join(names, "entity_code").select(
+        "entity_code", "function_code", "year", "name", "committed", "paid",
+        excess.alias("excess"), "prior_carry_over",
+        (F.col("prior_carry_over") >= excess).alias("is_covered"),
+    )
+
+
 def best_worst_by_function(ledger: DataFrame) -> DataFrame:
     """Highest and lowest execution rate per function and year, ties to the smaller name."""
     rates = execution_rate(ledger, ordered=False).where(F.col("execution_pct").isNotNull())

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from erario.functions.accounts import function_code, residual_function_code, subfunction_code
+from erario.functions.accounts import (
+    function_code,
+    normalised_label,
+    residual_function_code,
+    subfunction_code,
+)
 from erario.functions.text import sorted_distinct, strip_ws
 from erario.operators.common import function_rows, rows_of_level, stage_sums
 from erario.schema import (
@@ -98,11 +99,16 @@ def account_code_validation(
         .groupBy("account", "account_level")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+    return with_label_problem(labels, functions, subfunctions).select(
+        "account", "account_level", "problem", "row_count"
+    )
+
+
+def with_label_problem(labels: DataFrame, functions: DataFrame, subfunctions: DataFrame) -> DataFrame:
+    """The rows whose function or subfunction label has a problem, with that problem."""
     t = strip_ws("account")
-    labels = labels.select(
-        "account",
-        "account_level",
-        "row_count",
+    coded = labels.select(
+        "*",
         function_code("account").alias("fcode"),
         F.when(F.col("account_level") == LEVEL_SUBFUNCTION, subfunction_code("account")).alias(
             "scode"
@@ -115,7 +121,7 @@ def account_code_validation(
     sf = subfunctions.select(
         F.col("subfunction_code").alias("scode"), F.col("subfunction_name").alias("sname")
     )
-    joined = labels.join(F.broadcast(fn), "fcode", "left").join(F.broadcast(sf), "scode", "left")
+    joined = coded.join(F.broadcast(fn), "fcode", "left").join(F.broadcast(sf), "scode", "left")
     is_sub = F.col("account_level") == LEVEL_SUBFUNCTION
     expected = F.when(is_sub, F.col("sname")).otherwise(F.col("fname"))
     problem = (
@@ -123,32 +129,21 @@ def account_code_validation(
         .when(is_sub & F.col("sname").isNull(), F.lit("unknown_subfunction"))
         .when(~F.col("name").eqNullSafe(expected), F.lit("name_mismatch"))
     )
-    return (
-        joined.select("account", "account_level", problem.alias("problem"), "row_count")
-        .where(F.col("problem").isNotNull())
-    )
-
-
-@F.pandas_udf(T.StringType())
-def _nfc(labels: pd.Series) -> pd.Series:
-    return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
+    return joined.select(*labels.columns, problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
 def label_spelling_variants(ledger: DataFrame) -> DataFrame:
     """Normalised labels reached from two or more distinct stored labels.
 
-    Labels are counted first; composing accents (NFC) runs once per distinct
-    label in an Arrow-batched UDF, since Spark has no built-in normaliser.
+    Labels are counted first, so each distinct one is normalised once.
     """
     labels = (
         ledger.where(F.col("account").isNotNull())
         .groupBy("account")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    stripped = strip_ws(_nfc(F.col("account")))
-    normalized = F.regexp_replace(stripped, r"(?U)^([^-]*?)\s*-\s*", "$1 - ")
     return (
-        labels.select("account", "row_count", normalized.alias("normalized"))
+        labels.select("account", "row_count", normalised_label("account").alias("normalized"))
         .groupBy("normalized")
         .agg(
             F.count_distinct("account").alias("variant_count"),

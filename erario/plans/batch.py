@@ -9,6 +9,7 @@ lands on a machine-local path on a cluster. Every job returns what it wrote, rea
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import with_account_level
-from erario.operators import indicators, reports
-from erario.operators.refilings import merge_refilings
+from erario.operators import cleaning, cube, indicators, reports
+from erario.operators.refilings import merge_refilings, row_changes
 from erario.schema import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.session import materialise, reliable_checkpoint, work_dir
 from erario.sinks.writers import (
@@ -28,7 +29,7 @@ from erario.sinks.writers import (
     write_csv,
     write_parquet_by_year,
 )
-from erario.sources import landing
+from erario.sources import inferred_csv, landing
 from erario.sources.tables import read_landing_files, read_ledger
 
 LEDGER_TABLE = "erario_ledger"
@@ -63,6 +64,15 @@ def indicator_export_specs() -> tuple:
 
 
 REFERENCE_YEAR_EXPORTS = ("04", "06")
+# The columns that identify a row of each saved indicator.
+INDICATOR_KEYS = {
+    "01": ("year",),
+    "02": ("entity", "account", "year"),
+    "03": ("entity",),
+    "04": ("entity", "account", "population"),
+    "05": ("year", "account"),
+    "06": ("account",),
+}
 
 
 # ---------------------------------------------------------------- ledger table
@@ -129,6 +139,27 @@ def parquet_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
 
 
+def load_untyped_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Load a CSV without declared types as a named table; returns a row per column.
+
+    The types come from all values of the file. When the table has years and entities,
+    its load audit is kept next to it.
+    """
+    text = inferred_csv.read_text_csv(spark, path)
+    types = inferred_csv.column_types(text)
+    stored = replace_table(inferred_csv.with_types(text, types), table, ())
+    if {"year", "entity"} <= set(stored.columns):
+        replace_table(indicators.load_audit(stored), f"{table}_audit", ())
+    return inferred_csv.column_report(stored, types)
+
+
+def load_csv_without_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger exported as CSV, then loaded as a typed table without declaring its types."""
+    path = work_dir(spark, "untyped-csv")
+    write_csv(read_ledger(spark, root, classified=False).select(*LEDGER_COLUMNS), path)
+    return load_untyped_csv(spark, path, "erario_loaded_csv")
+
+
 def replace_table_twice(spark: SparkSession, root: str) -> DataFrame:
     """Save the ledger under a name twice in replace mode and read it by name."""
     ledger = read_ledger(spark, root, classified=False).select(*LEDGER_COLUMNS)
@@ -149,27 +180,35 @@ def export_indicator(spark: SparkSession, root: str) -> DataFrame:
     return read_lines(spark, path)
 
 
-def write_indicator_exports(ledger: DataFrame, location: str) -> DataFrame:
-    """Write the six saved indicators as ordered CSV files; one count row per file.
+def saved_indicators(ledger: DataFrame) -> dict[str, DataFrame]:
+    """The six saved indicators by number, each computed once and kept as Parquet.
 
-    The exports that need a reference year are skipped when no year is complete.
+    Those that need a reference year are left out when no year is complete.
     """
-    spark = ledger.sparkSession
     has_reference = indicators.reference_year(ledger).limit(1).count() > 0
-    counts = []
+    return {
+        number: materialise(getattr(indicators, name)(ledger), name)
+        for number, name, _, _ in indicator_export_specs()
+        if has_reference or number not in REFERENCE_YEAR_EXPORTS
+    }
+
+
+def export_indicators(results: dict[str, DataFrame], location: str) -> None:
+    """Write computed indicators as one ordered CSV file each."""
     for number, name, order, decimals in indicator_export_specs():
-        if number in REFERENCE_YEAR_EXPORTS and not has_reference:
-            continue
-        path = f"{location}/{number}_{name}"
-        result = materialise(getattr(indicators, name)(ledger), name)
-        export_single_csv(result, path, order, decimals)
-        counts.append(
-            result.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(number).alias("indicator"), "row_count")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        if number in results:
+            export_single_csv(results[number], f"{location}/{number}_{name}", order, decimals)
+
+
+def write_indicator_exports(ledger: DataFrame, location: str) -> DataFrame:
+    """Write the six saved indicators as ordered CSV files; one count row per file."""
+    results = saved_indicators(ledger)
+    export_indicators(results, location)
+    counts = [
+        result.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(number).alias("indicator"), "row_count")
+        for number, result in results.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def indicator_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -265,6 +304,43 @@ def merge_refilings_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_refilings(spark, table_path, read_landing_files(spark, root))
 
 
+def refresh_with_late_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the landing files' returns into the stored ledger, export the indicators anew,
+    and count each export's rows that were added, removed or changed."""
+    location = work_dir(spark, "late-filings")
+    table_path = f"{location}/ledger"
+    ledger = read_ledger(spark, root, classified=False).select(*LEDGER_COLUMNS)
+    write_parquet_by_year(ledger, table_path)
+    before = saved_indicators(ledger)
+    after = saved_indicators(apply_refilings(spark, table_path, read_landing_files(spark, root)))
+    export_indicators(after, f"{location}/exports")
+    changes = []
+    for number, keys in INDICATOR_KEYS.items():
+        known = before.get(number, after.get(number))
+        if known is None:  # skipped on both sides
+            known = before["01"].limit(0)
+            keys = ("year",)
+        old, new = before.get(number, known.limit(0)), after.get(number, known.limit(0))
+        changes.append(row_changes(old, new, keys).select(F.lit(number).alias("indicator"), "*"))
+    return reduce(DataFrame.unionByName, changes)
+
+
+# ---------------------------------------------------------------- derived tables
+
+
+def cleaned_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned ledger as a named table; rows that identify no entity are kept in another."""
+    coded = materialise(cleaning.with_known_code(read_ledger(spark, root, classified=False)), "coded-ledger")
+    replace_table(coded.where(F.col("entity_code").isNull()), "erario_unidentified_rows")
+    cleaned = cleaning.cleaned_ledger(coded)
+    return replace_table(cleaned, "erario_cleaned_ledger").select(*cleaned.columns)
+
+
+def indicator_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard cube over entity, function and year, kept as a named table."""
+    return replace_table(cube.indicator_cube(read_ledger(spark, root, classified=False)), "erario_indicator_cube", ())
+
+
 # ---------------------------------------------------------------- resumable load
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators import analysis, identity, indicators, quality, refilings, reports
+from erario.operators import analysis, identity, indicators, quality, refilings, reports, returns
 from erario.plans.batch import arrivals_of
 from erario.sources import landing
 from erario.session import reliable_checkpoint
@@ -350,3 +350,14 @@ def carryover_by_entity(spark: SparkSession, root: str) -> DataFrame:
 def execution_rate_by_stage_flow(spark: SparkSession, root: str) -> DataFrame:
     """Where each entity's money stops between commitment and payment."""
     return analysis.execution_rate_by_stage_flow(_ledger(spark, root))
+
+
+def excess_paid_vs_carryover(spark: SparkSession, root: str) -> DataFrame:
+    """Payments above the year's commitments against the money carried over before."""
+    return analysis.excess_paid_vs_carryover(_ledger(spark, root))
+
+
+def return_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every filed return with its number of faults of each kind."""
+    functions = read_table(spark, root, "budget_functions")
+    return returns.return_quality(_ledger(spark, root), functions, read_table(spark, root, "budget_subfunctions"))

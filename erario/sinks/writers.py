@@ -68,7 +68,10 @@ def replace_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ("ye
     version = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(version)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=version, source="parquet")
+    # The schema is stated, since an empty table has no file to take it from.
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    location = version.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({df.schema.toDDL()}) USING parquet {partitions} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)

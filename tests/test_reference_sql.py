@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from erario.operators.reference_sql import reference_sql, reference_sql_names
-from erario.plans import jobs
+from erario.plans import batch, jobs
 from tests.helpers import assert_same_rows
 
 # Queries whose result order is part of their definition.
@@ -33,7 +33,8 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_query_matches_reference_sql(spark, folder, duck, name):
-    df = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(batch, name)
+    df = job(spark, folder)
     result = duck.execute(reference_sql(name))
     assert df.columns == [d[0] for d in result.description]
     assert_same_rows(df.collect(), result.fetchall(), ordered=name in ORDERED)
