@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import with_account_level
@@ -33,6 +33,8 @@ from erario.sources import inferred_csv, landing
 from erario.sources.tables import read_landing_files, read_ledger
 
 LEDGER_TABLE = "erario_ledger"
+# A merge rewrites this share of a year for a single late return.
+ENTITY_BUCKETS = 16
 
 def indicator_export_specs() -> tuple:
     """The six saved indicators: number, computation, export order and decimals."""
@@ -260,31 +262,44 @@ def arrivals_of(files: DataFrame, landing_root: str = landing.DEFAULT_LANDING_RO
     return landing.to_ledger(scanned, keep_source=True)
 
 
+def entity_bucket(buckets: int = ENTITY_BUCKETS) -> Column:
+    """The bucket of a row's entity code; rows without a code share one."""
+    return F.pmod(F.hash("entity_code"), F.lit(buckets)).cast("int").alias("entity_bucket")
+
+
+def write_by_return(ledger: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Ledger rows as Parquet, partitioned by year and bucket of entities.
+
+    Rebalancing gathers the rows of a partition in few files and splits large partitions.
+    With mode "overwrite" only the partitions that get rows are replaced.
+    """
+    partitions = ["year", "entity_bucket"]
+    rows = ledger.select(*LEDGER_COLUMNS, entity_bucket()).hint("rebalance", *partitions)
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions).parquet(path)
+
+
 def apply_refilings(
     spark: SparkSession,
     table_path: str,
     files: DataFrame,
     landing_root: str = landing.DEFAULT_LANDING_ROOT,
 ) -> DataFrame:
-    """Merge arriving returns into a ledger stored as Parquet partitioned by year.
+    """Merge arriving returns into a ledger stored by `write_by_return`.
 
-    Only the year partitions that receive arriving rows are rewritten
-    (dynamic partition overwrite); other years keep their files untouched.
+    Only the buckets of entities and years that receive arriving rows are rewritten
+    (dynamic partition overwrite); all others keep their files untouched.
     The merged rows are checkpointed first, so the write never reads the
     partitions it replaces. Bad lines are written next to the table.
     """
     arrivals = arrivals_of(files, landing_root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = spark.read.schema(LEDGER_SCHEMA).parquet(table_path)
-        affected = current.where(indicators.year_filter(arrivals.select("year")))
+        partition = F.struct("year", "entity_bucket")
+        arriving = arrivals.select("year", entity_bucket()).agg(F.collect_set(partition)).scalar()
+        affected = current.where(F.array_contains(arriving, partition))
         merged = merge_refilings(affected, arrivals).select(*LEDGER_COLUMNS)
-        merged = reliable_checkpoint(merged)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(table_path)
-        )
+        write_by_return(reliable_checkpoint(merged), table_path, "overwrite")
         # Each set of files has its own folder beside the table, so merging the same
         # files again replaces their quarantined lines.
         bad = landing.quarantine_bad_lines(files, landing_root)
@@ -300,7 +315,7 @@ def merge_refilings_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the ledger, then upsert the landing files' returns into it."""
     location = work_dir(spark, "merge")
     table_path = f"{location}/ledger"
-    write_parquet_by_year(read_ledger(spark, root, classified=False).select(*LEDGER_COLUMNS), table_path)
+    write_by_return(read_ledger(spark, root, classified=False), table_path)
     return apply_refilings(spark, table_path, read_landing_files(spark, root))
 
 
@@ -310,7 +325,7 @@ def refresh_with_late_filings(spark: SparkSession, root: str) -> DataFrame:
     location = work_dir(spark, "late-filings")
     table_path = f"{location}/ledger"
     ledger = read_ledger(spark, root, classified=False).select(*LEDGER_COLUMNS)
-    write_parquet_by_year(ledger, table_path)
+    write_by_return(ledger, table_path)
     before = saved_indicators(ledger)
     after = saved_indicators(apply_refilings(spark, table_path, read_landing_files(spark, root)))
     export_indicators(after, f"{location}/exports")

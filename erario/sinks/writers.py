@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.operators.positions import with_position
 from erario.schema import LEDGER_SCHEMA
+from erario.session import materialise
 
 # CSV options that keep text exact: '"' quoting with '"' as its own escape,
 # padding kept, NULL as an empty field and empty text as "".
@@ -117,14 +119,16 @@ def export_single_csv(
 ) -> None:
     """One ordered CSV file with a header, for a small aggregated result.
 
-    The rows are sorted across tasks, then gathered into one task only to write
-    the single file, so use it for indicator-sized results.
+    All tasks sort and render the rows; a single one then only puts the stored lines
+    together, since the result is one file.
     """
     header = ",".join(_header_field(f.name) for f in df.schema.fields)
     body = csv_lines(df.orderBy(*order_by), decimals)
     spark = df.sparkSession
     head = spark.createDataFrame([(0, header)], "k int, line string")
-    rows = body.select(F.lit(1).alias("k"), "line", F.monotonically_increasing_id().alias("i"))
+    rows = materialise(
+        body.select(F.lit(1).alias("k"), "line", F.monotonically_increasing_id().alias("i")), "export-lines"
+    )
     ordered = (
         head.select("k", "line", F.lit(0).cast("long").alias("i"))
         .unionByName(rows)
@@ -137,14 +141,13 @@ def export_single_csv(
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A written text export as (line_no, line), numbered from 1 within each file."""
-    files = spark.read.text(path, wholetext=True)
-    pieces = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.element_at(pieces, -1) == F.lit(""), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(
-        pieces
-    )
-    return files.select(F.posexplode(lines).alias("pos", "line")).select(
-        (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    return with_position(lines, ["file"], [F.col("block"), F.col("row")], "line_no").select("line_no", "line")
 
 
 def _header_field(name: str) -> str:

@@ -1,11 +1,11 @@
-"""ZIP expansion inside Spark tasks.
-
-Spark has no ZIP codec, so each archive row is expanded by a small Python
-function run through `mapInArrow`: a task opens its archives, decodes every
-`.csv` member as ISO-8859-1 and yields its lines in chunks of bounded size, each
-with the member's header line. Nothing is extracted to disk and nothing
-passes the driver. Splitting the lines into fields happens afterwards, in the
-JVM, exactly as for plain CSV files.
+"""Landing files to text lines inside Spark tasks.
+
+Spark has no ZIP codec, so a small Python function run through `mapInArrow` opens
+the files: a task decodes its plain CSV files and every `.csv` member of its archives
+as ISO-8859-1 and yields their lines in chunks of bounded size, each with the filing's
+header line. Each file is read once, whatever its kind. Nothing is extracted to disk
+and nothing passes the driver. Splitting the lines into fields happens afterwards, in
+the JVM.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from itertools import islice
+from typing import IO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -57,24 +58,27 @@ def _text(line: bytes) -> str:
     return text.removesuffix("\n").removesuffix("\r") if text.endswith("\n") else text.removesuffix("\r")
 
 
-def _member_chunks(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[tuple]:
-    """(offset, header, lines) of a member, `CHUNK_LINES` lines at a time.
+def _chunks(data: IO[bytes]) -> Iterator[tuple]:
+    """(offset, header, lines) of a filing, `CHUNK_LINES` lines at a time."""
+    offset, header = 0, None
+    while lines := [_text(line) for line in islice(data, CHUNK_LINES)]:
+        if offset == 0 and len(lines) >= HEADER_LINE_NO:
+            header = lines[HEADER_LINE_NO - 1]
+        yield offset, header, lines
+        offset += len(lines)
+    if offset == 0:
+        yield 0, None, []
+
 
-    The member is read through once before, so a damaged one gives an error here
-    and not after some of its lines are out.
+def _member_chunks(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[tuple]:
+    """The chunks of a member, which is read through once before: a damaged one gives
+    an error here and not after some of its lines are out.
     """
     with archive.open(info) as data:
         while data.read(1 << 20):
             pass
-    offset, header = 0, None
     with archive.open(info) as data:
-        while lines := [_text(line) for line in islice(data, CHUNK_LINES)]:
-            if offset == 0 and len(lines) >= HEADER_LINE_NO:
-                header = lines[HEADER_LINE_NO - 1]
-            yield offset, header, lines
-            offset += len(lines)
-    if offset == 0:
-        yield 0, None, []
+        yield from _chunks(data)
 
 
 def _archive_rows(path: str, year, arrived_us, content: bytes) -> Iterator[tuple]:
@@ -109,16 +113,25 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def expand_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: (path, year, arrived_us, content) archives -> CSV member rows."""
+def _file_rows(path: str, kind: str, year, arrived_us, content: bytes) -> Iterator[tuple]:
+    if kind == "zip":
+        yield from _archive_rows(path, year, arrived_us, content)
+    else:
+        for chunk in _chunks(io.BytesIO(content)):
+            yield (path, None, year, arrived_us, None, *chunk)
+
+
+def expand_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body: (path, kind, year, arrived_us, content) files -> rows of their filings."""
     pending: list[tuple] = []
     pending_lines = 0
     for batch in batches:
-        paths, years = batch.column("path"), batch.column("year")
+        paths, kinds, years = (batch.column(c) for c in ("path", "kind", "year"))
         arrivals, contents = batch.column("arrived_us"), batch.column("content")
         for i in range(batch.num_rows):
-            rows = _archive_rows(
-                paths[i].as_py(), years[i].as_py(), arrivals[i].as_py(), contents[i].as_py() or b""
+            rows = _file_rows(
+                paths[i].as_py(), kinds[i].as_py(), years[i].as_py(), arrivals[i].as_py(),
+                contents[i].as_py() or b"",
             )
             for row in rows:
                 pending.append(row)

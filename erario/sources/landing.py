@@ -1,11 +1,10 @@
 """Landing files to filing lines, bound text fields and the typed ledger.
 
 The input is a binary-file listing (path, modificationTime, length, content),
-as `spark.read.format("binaryFile")` returns it, one row per file. Plain CSV
-files are decoded and split into lines inside the JVM; ZIP archives are
-expanded by `mapInArrow` (see `archives`). Both give one row per filing with
-its lines; the header positions of the required columns are computed once per
-filing, so fields bind by header name without a join. Only then are the lines
+as `spark.read.format("binaryFile")` returns it, one row per file. Plain CSV files
+and ZIP archives are opened in one pass by `mapInArrow` (see `archives`), which gives
+rows of lines for every filing. The header positions of the required columns are
+computed once per row, so fields bind by header name without a join. Only then are the lines
 exploded and spread over tasks. Splitting into fields, binding, number
 parsing and classification are native expressions.
 """
@@ -21,12 +20,11 @@ from erario.functions.text import sorted_distinct, strip_ws
 from erario.schema import (
     CLASSIFIED_COLUMNS,
     FIELD_COUNT,
-    FILING_CHARSET,
     HEADER_LINE_NO,
     HEADER_TO_FIELD,
     REQUIRED_HEADERS,
 )
-from erario.sources.archives import MEMBERS_DDL, expand_archives
+from erario.sources.archives import MEMBERS_DDL, expand_files
 
 DEFAULT_LANDING_ROOT = "file:/data/landing"
 
@@ -95,49 +93,30 @@ def list_landing_inputs(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> D
     return landing_inputs(files, root).select("path", "year", "kind", "modificationTime", "length")
 
 
-def _csv_filings(inputs: DataFrame) -> DataFrame:
-    """Plain CSV files as filing rows: their lines decoded and split inside the JVM."""
-    text = F.decode(F.col("content"), FILING_CHARSET)
-    pieces = F.split(text, "\n", -1)
-    # Drop the empty piece after a final line ending, then a CR before each LF.
-    trimmed = F.when(
-        F.element_at(pieces, -1) == F.lit(""), F.slice(pieces, 1, F.size(pieces) - 1)
-    ).otherwise(pieces)
-    lines = F.transform(trimmed, lambda x: F.regexp_replace(x, r"\r\z", ""))
-    return inputs.where(F.col("kind") == "csv").select(
-        "path",
-        F.lit(None).cast("string").alias("member"),
-        "year",
-        F.unix_micros("modificationTime").alias("arrived_us"),
-        F.lit(None).cast("string").alias("status"),
-        F.lit(0).alias("offset"),
-        F.when(F.size(lines) >= HEADER_LINE_NO, F.get(lines, F.lit(HEADER_LINE_NO - 1))).alias("header"),
-        lines.alias("lines"),
-    )
+def expanded(inputs: DataFrame) -> DataFrame:
+    """Plain CSV files and CSV members of archives as filing rows, plus one status row per bad archive.
+
+    Each task opens the files of its own input split, so file bytes are never shuffled.
+    """
+    files = inputs.select("path", "kind", "year", F.unix_micros("modificationTime").alias("arrived_us"), "content")
+    return files.mapInArrow(expand_files, MEMBERS_DDL)
 
 
 def zip_filings(inputs: DataFrame) -> DataFrame:
-    """CSV members of ZIP archives as filing rows, plus one status row per bad archive."""
-    # Each task expands the archives of its own input split (bounded by the
-    # split size); the expanded lines are spread over tasks afterwards, so the
-    # compressed bytes are never shuffled.
-    archives = inputs.where(F.col("kind") == "zip").select(
-        "path", "year", F.unix_micros("modificationTime").alias("arrived_us"), "content"
-    )
-    return archives.mapInArrow(expand_archives, MEMBERS_DDL)
+    """The filing and status rows of ZIP archives only."""
+    return expanded(inputs.where(F.col("kind") == "zip"))
 
 
 def filings(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     """Filings (plain CSV files and CSV archive members) with their lines.
 
     Columns: path, member (NULL for plain files), year, arrived_us, status,
-    offset, header, lines. A long archive member has several rows, and `offset`
+    offset, header, lines. A long filing has several rows, and `offset`
     lines stand before those of a row. Status rows (lines NULL) mark unreadable,
     empty or CSV-less archives. Each row also gets the filing's header line and,
     for every required column, the field position its header gives it (0 when absent).
     """
-    inputs = landing_inputs(files, root)
-    rows = _csv_filings(inputs).unionByName(zip_filings(inputs))
+    rows = expanded(landing_inputs(files, root))
     with_header = rows.withColumn("header_names", header_names(F.col("header")))
     positions = F.array(
         *[F.array_position("header_names", F.lit(h)).cast("int") for h in REQUIRED_HEADERS]

@@ -134,7 +134,31 @@ def test_merge_refilings_rules(spark):
     ])
 
 
-def test_merge_job_rewrites_only_affected_years(spark, data_dir):
+def test_merge_leaves_other_partitions_untouched(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    path = tmp_path / "ledger"
+    batch.write_by_return(read_ledger(spark, root, classified=False), str(path))
+
+    def files():
+        return {
+            d.relative_to(path).as_posix(): sorted((f.name, f.stat().st_mtime_ns) for f in d.glob("*.parquet"))
+            for d in path.glob("year=*/entity_bucket=*")
+        }
+
+    before = files()
+    # A single file arrives, so few returns do.
+    arriving = read_landing_files(spark, root).where("path like '%.csv'").orderBy("path").limit(1)
+    batch.apply_refilings(spark, str(path), arriving)
+    touched = {
+        f"year={r.year}/entity_bucket={r.entity_bucket}"
+        for r in batch.arrivals_of(arriving).select("year", batch.entity_bucket()).distinct().collect()
+    }
+    after = files()
+    assert touched and before.keys() - touched
+    assert {d for d in after if before.get(d) != after[d]} == touched
+
+
+def test_merge_job_gives_the_merged_ledger(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     merged = batch.merge_refilings_job(spark, root)
     ledger = read_ledger(spark, root, classified=False)
