@@ -3,8 +3,9 @@ strings, and strings that look random.
 
 Randomness is the Shannon entropy of a window that slides over a candidate string.
 The counts behind it are updated by the character that enters and the one that
-leaves. Each character class has its own threshold, and strings of a known harmless
-form are left out. Only built-in functions are used.
+leaves. Every string belongs to a character class with its own threshold, unless it has
+a known harmless form. In `name=value` each side is also measured on its own, so a name
+does not hide the class of its value. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -25,14 +26,22 @@ CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}+"
 
 WINDOW = 20
 #: Character classes with the least entropy, in bits for each character, of a random string.
+#: The first class that fits counts; the last one takes all strings.
 CLASSES = {
     r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+$": 3.0,
     r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$": 3.7,
+    r"[0-9]": 3.5,
+    r"^": 3.6,
 }
-#: Harmless forms: UUIDs, paths or names made of plain words and numbers.
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+#: Harmless forms: paths or names made of UUIDs, plain words and numbers; the same in one
+#: case with numbers right behind words (v2, utf8); joined words (camelCase).
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[/_=-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[/_=-]++|$))++$",
+    rf"^[/_=-]*+(?:(?:{UUID}|[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[/_=-]++|$))++$",
+    rf"^(?![0-9a-f]+$)[/_=+-]*+(?:(?:{UUID}|[a-z]++[0-9]*+|[0-9]++)(?:[/_=+-]++|$))++$",
+    rf"^(?![0-9A-F]+$)[/_=+-]*+(?:(?:{UUID}|[A-Z]++[0-9]*+|[0-9]++)(?:[/_=+-]++|$))++$",
+    r"^(?:[a-z]{2}(?=[A-Z]))?+"
+    r"(?:(?:[A-Z][a-z]{2,}+|[a-z]{3,}+)(?:[A-Z][a-z](?![a-z]))?+|[A-Z]{2,}+|[/_=+-]++)++$",
 )
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -83,7 +92,13 @@ def looks_random(value: Column) -> Column:
     least = F.lit(None).cast("double")
     for form, threshold in reversed(CLASSES.items()):
         least = F.when(value.rlike(form), threshold).otherwise(least)
-    return F.when(~allowed & least.isNotNull(), top_entropy(value) >= least).otherwise(False)
+    return F.when(~allowed, top_entropy(value) >= least).otherwise(False)
+
+
+def has_random_part(value: Column) -> Column:
+    """Whether a string, or a side of an equals sign in it that fills a window, looks random."""
+    sides = F.filter(F.split(value, "="), lambda s: F.length(s) >= WINDOW)
+    return F.exists(F.array_distinct(F.concat(F.array(value), sides)), looks_random)
 
 
 def secrets(text: Column) -> Column:
@@ -113,7 +128,7 @@ def secrets(text: Column) -> Column:
         of_kind("access", matches(text, ACCESS_KEY)),
         of_kind("hex", matches(text, LONG_HEX)),
     )
-    random = of_kind("entropy", F.filter(matches(text, CANDIDATE), lambda s: looks_random(s["value"])))
+    random = of_kind("entropy", F.filter(matches(text, CANDIDATE), lambda s: has_random_part(s["value"])))
 
     def all_spans(others: Column) -> Column:
         overlaps = lambda s: F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
