@@ -53,15 +53,16 @@ def canonical_json(value: Any) -> str:
 
 
 def call_order(calls: DataFrame) -> DataFrame:
-    """`conv_id, call_id, place_turn, depth, in_cycle` for each call.
+    """`conv_id, call_id, repeat, place_turn, depth, in_cycle` for each call.
 
     `depth` is the length of the chain of calls that a call builds on, and `place_turn`
-    the latest turn among them. Chains are followed by doubling: each round takes
+    the latest turn among them. Of calls that repeat an identifier, others build on the
+    first one. Chains are followed by doubling: each round takes
     twice as many steps, so a chain of n calls needs log2(n) rounds. What is
     unresolved after that can only lead into a cycle.
     """
-    key = ["conv_id", "call_id"]
-    known = calls.select("conv_id", F.col("call_id").alias("after_id"), F.lit(1).alias("depth"))
+    key = ["conv_id", "call_id", "repeat"]
+    known = calls.where("repeat = 1").select("conv_id", F.col("call_id").alias("after_id"), F.lit(1).alias("depth"))
     steps = materialise(
         calls.join(known, ["conv_id", "after_id"], "left").select(
             *key, F.when(F.col("depth") == 1, F.col("after_id")).alias("after_id"),
@@ -71,7 +72,7 @@ def call_order(calls: DataFrame) -> DataFrame:
     )
     rounds = steps.count().bit_length()
     while rounds and not steps.where("after_id is not null").isEmpty():
-        needed = steps.select(
+        needed = steps.where("repeat = 1").select(
             "conv_id", F.col("call_id").alias("after_id"), F.col("after_id").alias("next_id"),
             F.col("depth").alias("further"), F.col("place_turn").alias("their_turn"),
         )
@@ -98,22 +99,23 @@ def format_conversations(
 
     `message` is canonical JSON and `position` counts from 1 in each conversation. Nothing is
     left out: `problem` tells of invalid arguments, calls without result, results without
-    call, and calls that wait for each other. Of calls or results that repeat an identifier
-    the first one counts. Calls and results without conversation or identifier cannot be
+    call, calls that wait for each other, and repeated identifiers. Of calls or results that
+    repeat an identifier the first ones belong together; the others are told as repeated. Calls and results without conversation or identifier cannot be
     linked and are ignored. NULL texts are written as null; other columns are ignored.
     """
     linked = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     own = ["conv_id", "call_id"]
-    calls = materialise(
-        calls.where(linked).groupBy(*own).agg(F.min(F.struct("turn", "name", "arguments", "after_id")).alias("c"))
-        .select(*own, "c.*"),
-        "calls",
-    )
-    results = results.where(linked).groupBy(*own).agg(
-        F.min("content").alias("content"), F.lit(True).alias("has_result")
-    )
-    pairs = calls.withColumn("has_call", F.lit(True)).join(results.hint("shuffle_hash"), own, "full_outer")
-    pairs = pairs.join(call_order(calls), own, "left")
+    key = [*own, "repeat"]
+
+    def numbered(rows: DataFrame, *columns: str) -> DataFrame:
+        order = [F.asc_nulls_first(c) for c in columns]
+        return with_position(rows.where(linked).select(*own, *columns), own, order, "repeat")
+
+    calls = materialise(numbered(calls, "turn", "name", "arguments", "after_id"), "calls")
+    results = numbered(results, "content").withColumn("has_result", F.lit(True))
+    pairs = calls.withColumn("has_call", F.lit(True)).join(results.hint("shuffle_hash"), key, "full_outer")
+    pairs = pairs.join(call_order(calls), key, "left")
+    repeated = F.when(F.col("repeat") > 1, "repeated identifier")
     place = [F.col("place_turn"), F.coalesce("depth", F.lit(0)).alias("depth")]
     empty = F.lit(None).cast("string")
 
@@ -123,12 +125,12 @@ def format_conversations(
     )
     called = pairs.where("has_call").select(
         "conv_id", *place, F.lit("call").alias("kind"), "call_id", "name", F.col("arguments").alias("body"),
-        F.when(F.col("in_cycle"), "calls wait for each other")
+        repeated.when(F.col("in_cycle"), "calls wait for each other")
         .when(F.col("has_result").isNull(), "no result").alias("problem"),
     )
     answered = pairs.where("has_result").select(
         "conv_id", *place, F.lit("result").alias("kind"), "call_id", "name", F.col("content").alias("body"),
-        F.when(F.col("has_call").isNull(), "no call").alias("problem"),
+        repeated.when(F.col("has_call").isNull(), "no call").alias("problem"),
     )
     rows = said.unionByName(called).unionByName(answered)
 
