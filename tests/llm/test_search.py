@@ -143,3 +143,12 @@ def test_added_kinds(spark):
     assert [s["value"] for s in row["ibans"]] == ["GB82 WEST 1234 5698 7654 32"]
     assert row["ibans"][0]["score"] > personal_data.KINDS["iban"][0]
     assert [(s["kind"], s["value"]) for s in row["secrets"]] == [("entropy", "q7Rz0PkW3mXc9TbV5nYd")]
+
+
+def test_ibans_end_where_their_country_says(spark):
+    """Published specimens, with words and numbers behind them."""
+    ibans = ["ES9121000418450200051332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00",
+             "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466", "CZ65 0800 0000 1920 0014 5399"]
+    text = "".join(f"{iban} EUR 500, {iban} BIC X; {iban} 2024. " for iban in ibans) + " ".join(ibans)
+    found = spark.createDataFrame([(text,)], "text string").select(personal_data.personal_data(F.col("text"))).first()[0]
+    assert [s["value"] for s in found if s["kind"] == "iban"] == [i for i in ibans for _ in range(3)] + ibans
