@@ -181,6 +181,13 @@ def near_duplicate_groups(
     group that has no doc_id at all gets a NULL component_id. Other columns of
     `documents` are ignored.
     """
+    return _grouped(documents, id_col, text_col, shingle_words, max_bits).drop("group")
+
+
+def _grouped(
+    documents: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int
+) -> DataFrame:
+    """`near_duplicate_groups` with `group`, which differs between groups even if ids repeat."""
     prints = materialise(with_fingerprint(documents, id_col, text_col, shingle_words), "fingerprints")
     distinct = materialise(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints"
@@ -190,16 +197,18 @@ def near_duplicate_groups(
         distinct, F.col("node") == F.col("fingerprint")
     )
     reached = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_linked = linked.join(reached, "component").select("node", "component_id")
+    of_linked = linked.join(reached, "component").select("node", "component", "component_id")
     groups = distinct.join(of_linked, F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("of_print"),
         F.when(F.col("node").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("group"),
     )
     return prints.join(groups, F.col("fingerprint") == F.col("of_print")).select(
         "doc_id",
         "text_hash",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
+        "group",
     )
 
 
@@ -209,13 +218,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `documents` without near duplicates: the smallest doc_id of each group stays.
 
-    All columns are kept. Rows are told apart by doc_id and text, so a row that
-    is repeated exactly stays or goes as a whole. Rows without a doc_id stay
-    only where their group has no doc_id at all.
+    All columns are kept. Where texts of a group share that doc_id, or none has a
+    doc_id, the text with the smallest hash stays. Rows are told apart by doc_id and
+    text, so a row that is repeated exactly stays or goes as a whole.
     """
-    groups = near_duplicate_groups(documents, id_col, text_col, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_text")
+    groups = _grouped(documents, id_col, text_col, shingle_words, max_bits)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = groups.groupBy("group").agg(F.min(order).alias("kept")).select(
+        F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_text")
     )
     return documents.join(
         first,

@@ -101,3 +101,15 @@ def test_dropping_keeps_columns_and_first_rows(spark, odd_documents, no_document
         assert {"a", "x" * 30_000} <= {r["text"] for r in kept.collect()}
     assert exact_duplicates.exact_duplicates(no_documents).count() == 0
     assert near_duplicates.near_duplicate_groups(no_documents).count() == 0
+
+
+def test_one_text_of_a_group_stays_when_ids_repeat_or_lack(spark):
+    """Case and spaces do not change a fingerprint, so these texts are near duplicates."""
+    rows = [(1, "the cat sat on the mat"), (1, "The cat sat on the mat"), (2, "THE cat sat on the mat"),
+            (None, "a long way to the sea"), (None, "A long way to the sea"),
+            (None, "quite other words stand here"), (1, "seven more ships came home late")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"].lower()) for r in kept) == [
+        ("1", "seven more ships came home late"), ("1", "the cat sat on the mat"),
+        ("None", "a long way to the sea"), ("None", "quite other words stand here"),
+    ]
