@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The sample of each language: about so many documents, none longer than so many characters.
+#: The sample of each language: about so many documents, and so many first characters of each.
 SAMPLE_ROWS = 200
 SAMPLE_CHARS = 10_000
 DICTIONARY_BYTES = 96_000
@@ -42,18 +42,18 @@ def train(
     """The dictionary of each language, from a sample chosen by a hash of the id.
 
     Rows without language, text or id are ignored. The sample has about
-    `sample_rows` documents for each language, however many there are. The most
-    frequent language comes first.
+    `sample_rows` documents for each language, however many there are; of long
+    ones it has the beginning. The most frequent language comes first.
     """
     labelled = documents.select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw")
-    ).where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
+    ).where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & (F.length(text_col) > 0))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_rows / n))))
     drawn = F.pmod("draw", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
-    sample = labelled.where(drawn & (F.length("text").between(1, SAMPLE_CHARS))).collect()
+    sample = labelled.where(drawn).withColumn("text", F.left("text", F.lit(SAMPLE_CHARS))).collect()
     texts: dict[str, list[bytes]] = {}
     for row in sorted(sample, key=lambda r: (r["draw"], r["text"])):
         texts.setdefault(row["lang"], []).append(letters_of(row["text"]))
