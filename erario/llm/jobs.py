@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm import (
-    byte_bpe, decontamination, exact_duplicates, language_id, near_duplicates, personal_data,
-    quality, secret_scan, spans, url_rules,
+    byte_bpe, decontamination, digests, exact_duplicates, language_id, near_duplicates, personal_data,
+    quality, secret_scan, spans, turn_repair, url_rules,
 )
+from erario.session import materialise
 from erario.sources.tables import read_table
 
 #: Rules for crawled pages; the longest one that covers a URL decides.
@@ -129,3 +130,29 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def conversation_repairs(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults and the cheapest repair of each conversation named in `conversations`.
+
+    The repaired turns themselves are given as a digest. `gaps` counts the numbers that are
+    missing between the first and the last turn. A conversation without turns has no faults.
+    """
+    turns = materialise(turn_repair.checked_turns(messages), "checked-turns")
+    plans = materialise(turn_repair.plan_repairs(turns), "repair-plans")
+    lines = turn_repair.repaired_turns(turns, plans).select(
+        "conv_id", "place", F.concat("role", F.lit(":"), "text").alias("line")
+    )
+    repaired = digests.joined_sha256(lines, ["conv_id"], "place", "line", "\n")
+    number = F.col("turn").cast("long")
+    gaps = turns.groupBy("conv_id").agg(
+        (F.max(number) - F.min(number) + 1 - F.count_distinct(number)).alias("gaps")
+    )
+    known = conversations.select("conv_id").where("conv_id is not null").distinct()
+    found = known.join(gaps, "conv_id", "left").join(plans, "conv_id", "left").join(repaired, "conv_id", "left")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select(
+        "conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.lit(digests.EMPTY)).alias("repaired_sha256"),
+    )
