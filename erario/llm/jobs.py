@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from erario.llm import (
     byte_bpe, decontamination, digests, exact_duplicates, language_id, near_duplicates, personal_data,
-    quality, secret_scan, spans, turn_repair, url_rules,
+    prefix_trie, quality, secret_scan, spans, turn_repair, url_rules,
 )
 from erario.session import materialise
 from erario.sources.tables import read_table
@@ -156,3 +156,19 @@ def conversation_repairs(messages: DataFrame, conversations: DataFrame) -> DataF
         F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("sha256", F.lit(digests.EMPTY)).alias("repaired_sha256"),
     )
+
+
+def conversation_prefixes(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations have, how many share it, and the words this saves.
+
+    The conversations that end at a node are given as a digest of their ids in ascending order.
+    """
+    nodes, ends = prefix_trie.conversation_trie(messages, conversations)
+    node = ["conv_id", "depth"]
+    members = ends.withColumn("name", F.col("member").cast("string"))
+    digest = digests.joined_sha256(members, node, "member", "name", ",")
+    numbers = [c for c in prefix_trie.NODE_COLUMNS if c not in ("conv_id", "parent_conv_id")]
+    return nodes.join(digest, node, "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", *numbers[1:],
+        F.coalesce("sha256", F.lit(digests.EMPTY)).alias("ends_sha256"),
+    )
