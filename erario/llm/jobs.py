@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from erario.llm import (
     byte_bpe, decontamination, digests, exact_duplicates, language_id, near_duplicates, personal_data,
-    prefix_trie, quality, secret_scan, spans, turn_repair, url_rules,
+    prefix_trie, quality, secret_scan, spans, toxicity, turn_repair,
+    url_rules,
 )
 from erario.session import materialise
 from erario.sources.tables import read_table
@@ -25,6 +26,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Documents whose id falls into the held-out share are never learned from.
 LANGUAGE_SHARES, LANGUAGE_HELD_OUT = 5, 0
 QUALITY_SHARES, QUALITY_HELD_OUT = 4, 2
+TOXICITY_SHARES, TOXICITY_HELD_OUT = 5, 0
 
 
 def share_of(id_col: str, shares: int) -> Column:
@@ -172,3 +174,14 @@ def conversation_prefixes(messages: DataFrame, conversations: DataFrame) -> Data
         "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", *numbers[1:],
         F.coalesce("sha256", F.lit(digests.EMPTY)).alias("ends_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document, learned from the labels that are not held out."""
+    documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = share_of("doc_id", TOXICITY_SHARES) == TOXICITY_HELD_OUT
+    model = toxicity.train(documents, labels.where(~held_out))
+    return toxicity.with_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
