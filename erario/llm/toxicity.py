@@ -29,9 +29,9 @@ from erario.session import materialise
 TRAINING_ROWS = 12_000
 #: The parts of the sample, in tenths: lexicon, trees, and the rest for calibration.
 LEXICON_TENTHS, TREE_TENTHS = 5, 3
-#: A lexicon word is in this many toxic documents at least, and its log odds ratio is so many
-#: standard errors above zero. The lexicon has the clearest `LEXICON_WORDS` of them.
-LEXICON_DOCUMENTS, LEXICON_CLEARNESS, LEXICON_WORDS = 3, 2.5, 2_000
+#: The log odds ratio of a lexicon word is at least `LEXICON_ODDS` and so many standard errors
+#: above zero. The lexicon has the clearest `LEXICON_WORDS` of them.
+LEXICON_ODDS, LEXICON_CLEARNESS, LEXICON_WORDS = 3.0, 3.0, 2_000
 TREES, DEPTH, STEP = 20, 3, 0.3
 THRESHOLD = 0.5
 
@@ -121,8 +121,9 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     clean_with, clean_without = F.col("clean") + 0.5, clean - F.col("clean") + 0.5
     odds = F.log(with_word / without) - F.log(clean_with / clean_without)
     error = F.sqrt(1 / with_word + 1 / without + 1 / clean_with + 1 / clean_without)
-    clear = counts.where(F.col("toxic") >= LEXICON_DOCUMENTS).select("word", odds.alias("odds"), (odds / error).alias("clear"))
-    best = clear.where(F.col("clear") >= LEXICON_CLEARNESS).orderBy(F.desc("clear"), "word").limit(LEXICON_WORDS)
+    clear = counts.where("toxic > 0").select("word", odds.alias("odds"), (odds / error).alias("clear"))
+    clear = clear.where((F.col("odds") >= LEXICON_ODDS) & (F.col("clear") >= LEXICON_CLEARNESS))
+    best = clear.orderBy(F.desc("clear"), "word").limit(LEXICON_WORDS)
     return {r["word"]: r["odds"] for r in best.collect()}
 
 
