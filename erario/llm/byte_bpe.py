@@ -32,7 +32,7 @@ SPLIT_PATTERN = (
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCHES = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: A task remembers the ids of stretches with this many characters in all, then starts anew.
-REMEMBERED_CHARS = 5_000_000
+REMEMBERED_CHARS = 1_500_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -130,6 +130,11 @@ def with_token_ids(
     return documents.withColumn(ids_col, encode.asNondeterministic()(documents[text_col]))
 
 
+def decode(packed: bytes | None, tokens: list[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+
+
 def with_decoded_text(
     encoded: DataFrame, tokens: list[bytes], ids_col: str = "token_ids", out_col: str = "decoded"
 ) -> DataFrame:
@@ -137,10 +142,32 @@ def with_decoded_text(
     known = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     @F.arrow_udf("binary")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = known.value.__getitem__
+    def decode_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in columns:
-            unpacked = (np.frombuffer(i.as_py() or b"", "<u4").tolist() for i in ids)
-            yield pa.array([b"".join(map(piece, i)) for i in unpacked], pa.binary())
+            yield pa.array([decode(i.as_py(), known.value) for i in ids], pa.binary())
+
+    return encoded.withColumn(out_col, decode_all(encoded[ids_col]))
+
 
-    return encoded.withColumn(out_col, decode(encoded[ids_col]))
+def with_round_trip(
+    documents: DataFrame, tokens: list[bytes], text_col: str = "text", ids_col: str = "token_ids",
+    out_col: str = "decoded",
+) -> DataFrame:
+    """`with_token_ids` and `with_decoded_text` together, in one Python worker for each task."""
+    shared = documents.sparkSession.sparkContext.broadcast((sentencepiece_model(tokens), tokens))
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def encode_and_decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model, known = shared.value
+        encoder = Encoder(model)
+        for texts in columns:
+            ids = [encoder.encode(t.as_py()) for t in texts]
+            arrays = [pa.array(ids, pa.binary()), pa.array([decode(i, known) for i in ids], pa.binary())]
+            yield pa.StructArray.from_arrays(arrays, ["ids", "decoded"])
+
+    both = encode_and_decode.asNondeterministic()(documents[text_col])
+    taken = {ids_col, out_col}
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in taken]
+    return documents.select(*kept, both.alias("_both")).select(
+        *kept, F.col("_both.ids").alias(ids_col), F.col("_both.decoded").alias(out_col)
+    )

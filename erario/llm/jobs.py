@@ -61,8 +61,7 @@ def token_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Every document encoded to token ids and decoded again, as counts and digests."""
     tokens = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
     texts = read_table(spark, root, "documents").select("doc_id", "text")
-    encoded = byte_bpe.with_token_ids(texts, tokens).drop("text")
-    return byte_bpe.with_decoded_text(encoded, tokens).select(
+    return byte_bpe.with_round_trip(texts, tokens).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -9,30 +9,43 @@ the answer is marked as not reliable.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The sample of each language: about so many documents, and so many first characters of each.
+#: The sample of each language has about so many documents.
 SAMPLE_ROWS = 200
-SAMPLE_CHARS = 10_000
+#: A dictionary has as many pieces of each document as fit, taken at equal distances.
 DICTIONARY_BYTES = 96_000
+PIECE_BYTES = 120
 BLOCK_BYTES = 8_192
 LEVEL = 6
 #: Share by which the runner-up must be larger for the answer to be reliable.
 MIN_MARGIN = 0.02
 UNDETERMINED = "und"
 
-NO_LETTERS = re.compile(r"[\W\d_]+")
+#: `\w` without digits and underscores still has numerals such as ½, ② and Ⅳ.
+NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+HAS_LETTER = regex.compile(r"\p{L}").search
 
 
 def letters_of(text: str | None) -> bytes:
     """The lower-cased words, one space apart; digits and symbols say nothing about a language."""
-    return NO_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    words = NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    return words.encode() if HAS_LETTER(words) else b""
+
+
+def pieces_of(data: bytes, size: int) -> bytes:
+    """At most `size` bytes of a text, in pieces from all its parts."""
+    if len(data) <= size:
+        return data
+    count = max(1, size // PIECE_BYTES)
+    step = len(data) / count
+    return b"".join(data[int(i * step) :][: min(PIECE_BYTES, size)] for i in range(count))
 
 
 def train(
@@ -41,9 +54,10 @@ def train(
 ) -> dict[str, bytes]:
     """The dictionary of each language, from a sample chosen by a hash of the id.
 
-    Rows without language, text or id are ignored. The sample has about
-    `sample_rows` documents for each language, however many there are; of long
-    ones it has the beginning. The most frequent language comes first.
+    Rows without language, text or id are ignored. The sample has about `sample_rows`
+    documents for each language, however many there are, and all have an equal share
+    of the dictionary. A text that is longer than its share gives pieces from all its
+    parts. The most frequent language comes first.
     """
     labelled = documents.select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw")
@@ -51,14 +65,21 @@ def train(
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return {}
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_rows / n))))
-    drawn = F.pmod("draw", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
-    sample = labelled.where(drawn).withColumn("text", F.left("text", F.lit(SAMPLE_CHARS))).collect()
-    texts: dict[str, list[bytes]] = {}
-    for row in sorted(sample, key=lambda r: (r["draw"], r["text"])):
-        texts.setdefault(row["lang"], []).append(letters_of(row["text"]))
-    frequent = sorted(texts, key=lambda lang: (-counts[lang], lang))
-    return {lang: b"\n".join(texts[lang])[:DICTIONARY_BYTES] for lang in frequent}
+    shares = {lang: DICTIONARY_BYTES // min(n, sample_rows) - 1 for lang, n in counts.items()}
+
+    @F.arrow_udf("binary")
+    def pieces(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        both = zip(langs.to_pylist(), texts.to_pylist())
+        return pa.array([pieces_of(letters_of(text), shares[lang]) for lang, text in both], pa.binary())
+
+    chance = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_rows / n))))
+    drawn = labelled.where(F.pmod("draw", F.lit(1 << 30)) < chance[F.col("lang")] * (1 << 30))
+    sample: dict[str, list[bytes]] = {}
+    for row in sorted(drawn.select("draw", "lang", pieces("lang", "text").alias("pieces")).collect()):
+        sample.setdefault(row["lang"], []).append(bytes(row["pieces"]))
+    frequent = sorted(sample, key=lambda lang: (-counts[lang], lang))
+    # More documents than expected may have been drawn; then each gives a little less.
+    return {lang: b"\n".join(p[: DICTIONARY_BYTES // len(sample[lang]) - 1] for p in sample[lang]) for lang in frequent}
 
 
 class Classifier:
