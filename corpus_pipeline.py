@@ -42,8 +42,7 @@ def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each text, and fail if they do not decode to it."""
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = byte_bpe.with_token_ids(docs, tokens)
-    decoded = byte_bpe.with_decoded_text(encoded, tokens, out_col="_decoded")
+    decoded = byte_bpe.with_round_trip(docs, tokens, out_col="_decoded")
     same = F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")
     checked = F.when(same, F.col("token_ids")).otherwise(
         F.raise_error(F.lit("token ids do not decode to the text"))
