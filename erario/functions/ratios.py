@@ -24,3 +24,14 @@ def round_half_away(x: Column, places: int) -> Column:
     """
     factor = float(10**places)
     return F.round(x.cast("double") * F.lit(factor), 0) / F.lit(factor)
+
+
+def mean_of_money(total: Column, count: Column) -> Column:
+    """total / count, rounded half away from zero to whole cents, as a double; NULL for no count.
+
+    `total` is a decimal with two places. The division is one of whole numbers, so an exact
+    half cent is never lost to binary or decimal rounding: the mean of 1.00 and 1.01 is 1.01.
+    """
+    doubled = (F.abs(total) * 200).cast("decimal(38,0)") + count
+    cents = F.call_function("div", doubled, (count * 2).cast("decimal(38,0)"))
+    return F.when(count > 0, F.sign(total) * cents / F.lit(100.0))

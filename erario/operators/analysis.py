@@ -96,16 +96,13 @@ def execution_rate_by_stage_flow(ledger: DataFrame) -> DataFrame:
     )
 
 
-def excess_paid_vs_carryover(ledger: DataFrame) -> DataFrame:
-    """Functions in which an entity paid more than it committed in a year, and whether the
-    money carried over from the year before covers the excess.
+def yearly_money_by_code(ledger: DataFrame) -> DataFrame:
+    """`committed, paid, carry_over` of each entity code, function code and year.
 
-    Entities and functions are matched by code, so respelled names do not break a series.
-    Without a carry-over of the year before, `is_covered` is NULL.
+    Codes are used, so respelled names do not break a series of years.
     """
-    coded = ledger.where(F.col("entity_code").isNotNull())
-    sums = stage_sums(
-        function_rows(coded).withColumn("function_code", function_code("account")),
+    return stage_sums(
+        function_rows(ledger.where(F.col("entity_code").isNotNull())).withColumn("function_code", function_code("account")),
         ["entity_code", "function_code", "year"],
         {
             "committed": STAGE_COMMITTED,
@@ -113,6 +110,17 @@ def excess_paid_vs_carryover(ledger: DataFrame) -> DataFrame:
             "carry_over": (STAGE_CARRY_UNPROCESSED, STAGE_CARRY_PROCESSED),
         },
     )
+
+
+def excess_paid_vs_carryover(ledger: DataFrame) -> DataFrame:
+    """Functions in which an entity paid more than it committed in a year, and whether the
+    money carried over from the year before covers the excess.
+
+    Entities and functions are matched by code, so respelled names do not break a series.
+    Without a carry-over of the year before, `is_covered` is NULL.
+    """
+    coded = ledger.where(F.col("entity_code").isNotNull())
+    sums = yearly_money_by_code(ledger)
     # One row per year in each group: the frame is exactly the year before.
     year_before = Window.partitionBy("entity_code", "function_code").orderBy("year").rangeBetween(-1, -1)
     excesses = sums.withColumn("prior_carry_over", F.first("carry_over").over(year_before)).where(
@@ -127,6 +135,56 @@ def excess_paid_vs_carryover(ledger: DataFrame) -> DataFrame:
     )
 
 
+def carryover_settlement(ledger: DataFrame) -> DataFrame:
+    """Payments beyond the year's commitments, matched to the money carried over from
+    earlier years, oldest first.
+
+    Columns: `entity_code, function_code, payment_year, origin_year, settled`. What no earlier
+    carry-over covers has no `origin_year`.
+
+    All carry-overs of a series lie one behind the other on a line, in the order of their years.
+    Each excess takes the stretch that follows the one before it, but only as far as
+    carry-overs of earlier years reach; what it cannot take is lost for later years. The
+    end of each stretch follows from running totals: the excesses so far, less the most that any of
+    them had to leave. A carry-over settles an excess where the two stretches overlap.
+    """
+    key = ["entity_code", "function_code"]
+    so_far = Window.partitionBy(*key).orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*key).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*key).orderBy("year")
+    money, nothing = "decimal(38,2)", F.lit(0).cast("decimal(38,2)")
+    debt = F.greatest(F.coalesce(F.col("carry_over"), nothing), nothing).cast(money)
+    excess = F.greatest(F.coalesce(F.col("paid") - F.col("committed"), nothing), nothing).cast(money)
+
+    series = yearly_money_by_code(ledger).select(*key, "year", debt.alias("debt"), excess.alias("excess"))
+    series = series.withColumns({
+        "owed": F.coalesce(F.sum("debt").over(before), nothing).cast(money),
+        "spent": F.sum("excess").over(so_far).cast(money),
+    })
+    lost = F.least(nothing, F.min((F.col("owed") - F.col("spent")).cast(money)).over(so_far))
+    series = series.withColumn("end", (F.col("spent") + lost).cast(money))
+    # One element for each year before, so these arrays are short.
+    origin = F.struct(F.col("year").alias("year"), F.col("owed").alias("start"), (F.col("owed") + F.col("debt")).cast(money).alias("end"))
+    series = series.withColumns({
+        "start": F.coalesce(F.lag("end").over(in_order), nothing),
+        "origins": F.collect_list(F.when(F.col("debt") > 0, origin)).over(before),
+    }).where("excess > 0")
+    covered = F.transform(
+        "origins",
+        lambda o: F.struct(
+            o["year"].alias("origin_year"),
+            (F.least(F.col("end"), o["end"]) - F.greatest(F.col("start"), o["start"])).cast(money).alias("settled"),
+        ),
+    )
+    uncovered = F.struct(
+        F.lit(None).cast("int").alias("origin_year"),
+        (F.col("excess") - (F.col("end") - F.col("start"))).cast(money).alias("settled"),
+    )
+    return series.select(
+        *key, F.col("year").alias("payment_year"), F.inline(F.concat(covered, F.array(uncovered)))
+    ).where("settled > 0")
+
+
 def best_worst_by_function(ledger: DataFrame) -> DataFrame:
     """Highest and lowest execution rate per function and year, ties to the smaller name."""
     rates = execution_rate(ledger, ordered=False).where(F.col("execution_pct").isNotNull())

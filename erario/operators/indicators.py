@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.accounts import with_account_level
-from erario.functions.ratios import round_half_away, safe_pct, safe_ratio
+from erario.functions.ratios import mean_of_money, round_half_away, safe_pct, safe_ratio
 from erario.operators.common import function_rows, rows_of_level, stage_sums
 from erario.schema import (
     LEVEL_SUBFUNCTION,
@@ -242,7 +242,7 @@ def focus_vs_mean(
         rows.groupBy("year", "account")
         .agg(
             F.coalesce(focus_sum, F.lit(0).cast("decimal(28,2)")).alias("focus_paid"),
-            round_half_away(safe_ratio(F.sum("amount"), F.count("amount")), 2).alias("mean_paid"),
+            mean_of_money(F.sum("amount"), F.count("amount")).alias("mean_paid"),
         )
         .orderBy("account", "year")
     )

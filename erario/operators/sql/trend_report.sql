@@ -2,7 +2,7 @@ WITH {{classified}},
 fvm AS (
   SELECT year, account,
          coalesce(sum(CASE WHEN contains(entity, 'Porto Alvorada') THEN amount END), 0) AS focus_paid,
-         round(avg(amount), 2) AS mean_paid
+         sign(sum(amount)) * ((abs(sum(amount)) * 200 + count(amount))::HUGEINT // (2 * count(amount))) / 100.0 AS mean_paid
   FROM classified
   WHERE stage = 'Despesas Pagas' AND account_level = 'funcao'
     AND (starts_with(account, '10 -') OR starts_with(account, '12 -'))

@@ -15,21 +15,25 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from erario.functions.accounts import with_account_level
-from erario.operators import cleaning, cube, indicators, reports
-from erario.operators.refilings import merge_refilings, row_changes
+from erario.operators import cleaning, cube, indicators, populations, refilings, reports
+from erario.operators.refilings import SOURCE, merge_refilings, row_changes
 from erario.schema import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.session import materialise, reliable_checkpoint, work_dir
 from erario.sinks.writers import (
     export_single_csv,
+    point_name,
     read_csv,
     read_lines,
     replace_table,
+    store_version,
     write_csv,
     write_parquet_by_year,
 )
 from erario.sources import inferred_csv, landing
+from erario.sources.filing_reader import read_filings
 from erario.sources.tables import read_landing_files, read_ledger
 
 LEDGER_TABLE = "erario_ledger"
@@ -96,21 +100,32 @@ def consolidate_to_table(
     table: str = LEDGER_TABLE,
     landing_root: str = landing.DEFAULT_LANDING_ROOT,
 ) -> DataFrame:
-    """Raw landing files to the typed ledger table, with quarantine and audit.
+    """Raw landing files to the typed ledger table, with quarantine and audit."""
+    return store_filings(landing.filings(files, landing_root), table)
 
-    The parsed data lines are persisted once, so the archives are expanded a
-    single time for both the ledger and the quarantined lines.
+
+def consolidate_folder(spark: SparkSession, landing_root: str, table: str = LEDGER_TABLE) -> DataFrame:
+    """`consolidate_to_table` for the files in a landing folder, which are read as streams.
+
+    Archives may have any size. A folder without filings is an error.
     """
-    data = landing.data_lines(landing.filing_lines(files, landing_root)).persist(
-        StorageLevel.MEMORY_AND_DISK
+    return store_filings(landing.with_positions(read_filings(spark, landing_root)), table)
+
+
+def store_filings(filed: DataFrame, table: str) -> DataFrame:
+    """Parse filings once, and store ledger rows and bad lines together.
+
+    The ledger and the quarantine table are two names for parts of one stored version, so
+    they always belong to the same load.
+    """
+    spark = filed.sparkSession
+    rows = landing.ledger_and_quarantine(landing.data_lines(landing.lines_of_filings(filed)))
+    version = store_version(rows, table, ("kind", "year"))
+    stored = point_name(spark, table, version, CLASSIFIED_COLUMNS, f"kind = '{landing.LEDGER_KIND}'")
+    point_name(
+        spark, f"{table}_quarantine", version, landing.QUARANTINE_COLUMNS, f"kind = '{landing.QUARANTINE_KIND}'"
     )
-    try:
-        ledger = landing.to_ledger(landing.bound_fields(data))
-        stored = store_ledger(ledger, table)
-        bad = landing.quarantine_bad_lines_of(data)
-        replace_table(bad, f"{table}_quarantine", ())
-    finally:
-        data.unpersist()
+    replace_table(indicators.load_audit(stored), f"{table}_audit", ())
     return stored
 
 
@@ -274,7 +289,8 @@ def write_by_return(ledger: DataFrame, path: str, mode: str = "errorifexists") -
     With mode "overwrite" only the partitions that get rows are replaced.
     """
     partitions = ["year", "entity_bucket"]
-    rows = ledger.select(*LEDGER_COLUMNS, entity_bucket()).hint("rebalance", *partitions)
+    source = F.col(SOURCE) if SOURCE in ledger.columns else F.lit(None).cast("string").alias(SOURCE)
+    rows = ledger.select(*LEDGER_COLUMNS, source, entity_bucket()).hint("rebalance", *partitions)
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partitions).parquet(path)
 
@@ -294,18 +310,16 @@ def apply_refilings(
     """
     arrivals = arrivals_of(files, landing_root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = spark.read.schema(LEDGER_SCHEMA).parquet(table_path)
+        current = spark.read.schema(StructType([*LEDGER_SCHEMA.fields, StructField(SOURCE, StringType())])).parquet(table_path)
         partition = F.struct("year", "entity_bucket")
         arriving = arrivals.select("year", entity_bucket()).agg(F.collect_set(partition)).scalar()
         affected = current.where(F.array_contains(arriving, partition))
-        merged = merge_refilings(affected, arrivals).select(*LEDGER_COLUMNS)
+        merged = merge_refilings(affected, arrivals)
         write_by_return(reliable_checkpoint(merged), table_path, "overwrite")
-        # Each set of files has its own folder beside the table, so merging the same
-        # files again replaces their quarantined lines.
-        bad = landing.quarantine_bad_lines(files, landing_root)
-        folders = files.select(F.xxhash64("path", "modificationTime").alias("file"))
-        batch = folders.agg(F.hex(F.bit_xor("file"))).first()[0] or "none"
-        bad.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}_quarantine/batch={batch}")
+        # Each file has its own folder beside the table, so merging a file again replaces its lines.
+        bad = landing.quarantine_bad_lines(files, landing_root).withColumn("file", F.hex(F.xxhash64("path")))
+        writer = bad.hint("rebalance", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("file").parquet(f"{table_path.rstrip('/')}_quarantine")
     finally:
         arrivals.unpersist()
     return spark.read.schema(LEDGER_SCHEMA).parquet(table_path).select(*LEDGER_COLUMNS)
@@ -340,9 +354,26 @@ def refresh_with_late_filings(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, changes)
 
 
+def ledger_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of every return in the ledger and the landing files, kept as a named table."""
+    files = read_landing_files(spark, root)
+    arrivals = materialise(arrivals_of(files), "arrivals")
+    history = refilings.ledger_history(read_ledger(spark, root, classified=False), arrivals)
+    replace_table(landing.quarantine_bad_lines(files), "erario_ledger_history_quarantine", ())
+    return replace_table(history, "erario_ledger_history").select(*history.columns)
+
+
 # ---------------------------------------------------------------- derived tables
 
 
+def population_by_return(spark: SparkSession, root: str) -> DataFrame:
+    """The population of every return; the ledger filled in with them is kept as a named table."""
+    ledger = read_ledger(spark, root, classified=False)
+    found = materialise(populations.population_by_return(ledger), "populations")
+    replace_table(populations.with_known_population(ledger, found), "erario_ledger_with_populations")
+    return found
+
+
 def cleaned_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned ledger as a named table; rows that identify no entity are kept in another."""
     coded = materialise(cleaning.with_known_code(read_ledger(spark, root, classified=False)), "coded-ledger")

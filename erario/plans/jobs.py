@@ -357,6 +357,11 @@ def excess_paid_vs_carryover(spark: SparkSession, root: str) -> DataFrame:
     return analysis.excess_paid_vs_carryover(_ledger(spark, root))
 
 
+def carryover_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Which carried-over money pays for what was paid beyond the year's commitments."""
+    return analysis.carryover_settlement(_ledger(spark, root))
+
+
 def return_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every filed return with its number of faults of each kind."""
     functions = read_table(spark, root, "budget_functions")

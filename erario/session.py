@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def check_warehouse(spark: SparkSession) -> None:
+    """Refuse the default warehouse on a cluster: it is a folder on the disk of one machine."""
+    folder = urlparse(spark.conf.get("spark.sql.warehouse.dir")).path.rstrip("/")
+    is_default = folder == os.path.join(os.getcwd(), "spark-warehouse")
+    if is_default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at a folder shared by the cluster")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")

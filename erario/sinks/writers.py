@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from erario.operators.positions import with_position
 from erario.schema import LEDGER_SCHEMA
-from erario.session import materialise
+from erario.session import check_warehouse, materialise
 
 # CSV options that keep text exact: '"' quoting with '"' as its own escape,
 # padding kept, NULL as an empty field and empty text as "".
@@ -58,25 +59,57 @@ def write_parquet_by_year(df: DataFrame, path: str, mode: str = "errorifexists")
     df.write.mode(mode).partitionBy("year").parquet(path)
 
 
+VERSION = "erario.version"
+
+
+def store_version(
+    df: DataFrame, name: str, partition_by: tuple[str, ...] = ("year",), path: str | None = None
+) -> str:
+    """Write the rows as a new table next to the named one; returns its name."""
+    check_warehouse(df.sparkSession)
+    version = f"{name}_v{uuid.uuid4().hex}"
+    writer = df.write.format("parquet").partitionBy(*partition_by)
+    writer = writer.option("path", f"{path.rstrip('/')}/{version}") if path else writer
+    writer.saveAsTable(version)
+    return version
+
+
+def point_name(
+    spark: SparkSession, name: str, version: str, columns: tuple[str, ...] = ("*",), where: str = "true"
+) -> DataFrame:
+    """Let `name` stand for the rows of a stored version; readers see the old or the new rows."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{VERSION}' = '{version}') "
+        f"AS SELECT {', '.join(columns)} FROM {version} WHERE {where}"
+    )
+    return spark.table(name)
+
+
 def replace_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ("year",), path: str | None = None) -> DataFrame:
     """Replace a named table as a whole with the frame's rows; return it by name.
 
-    The rows are written to a new folder below `path` (the warehouse by default)
-    first, and only then does the name point to them. If writing fails, the table still
-    holds what it held. Files of earlier versions are not deleted.
+    The rows are written to a new version first (below `path`, or in the warehouse). Then
+    the name, which is a view, is pointed to it in one step. So the name exists at every
+    moment, and a failed write changes nothing. `superseded_versions` tells which earlier
+    versions can be dropped.
     """
-    spark = df.sparkSession
-    base = path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}_versions"
-    version = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(version)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    # The schema is stated, since an empty table has no file to take it from.
-    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    location = version.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} ({df.schema.toDDL()}) USING parquet {partitions} LOCATION '{location}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    return point_name(df.sparkSession, name, store_version(df, name, partition_by, path))
+
+
+def superseded_versions(spark: SparkSession, name: str) -> list[str]:
+    """Earlier versions of a named table that no name stands for any more.
+
+    `DROP TABLE` removes one with its files, once no running query reads it.
+    """
+    database, _, short = name.rpartition(".")
+    place = f" IN {database}" if database else ""
+    used = set()
+    for view in spark.sql(f"SHOW VIEWS{place}").where("not isTemporary").collect():
+        properties = spark.sql(f"SHOW TBLPROPERTIES {database + '.' if database else ''}{view['viewName']}")
+        used |= {r["value"].rpartition(".")[2] for r in properties.collect() if r["key"] == VERSION}
+    tables = [r["tableName"] for r in spark.sql(f"SHOW TABLES{place} LIKE '{short}_v*'").collect()]
+    versions = [t for t in tables if re.fullmatch("[0-9a-f]{32}", t.removeprefix(f"{short}_v".lower()))]
+    return [f"{database}.{t}" if database else t for t in versions if t not in used]
 
 
 def _csv_field(c) -> F.Column:

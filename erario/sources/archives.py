@@ -45,7 +45,9 @@ MEMBERS_DDL = (
     "header string, lines array<string>"
 )
 # A row holds at most this many lines of a member, and a batch is flushed once it holds as many.
-CHUNK_LINES = 50_000
+CHUNK_LINES = 10_000
+# The end record alone: an archive without members.
+NO_MEMBERS = b"PK\5\6" + bytes(18)
 # What the reader raises for damaged, truncated, encrypted or unsupported archives and members.
 DAMAGED = (
     zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, OSError, ValueError, EOFError,
@@ -81,29 +83,49 @@ def _member_chunks(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[
         yield from _chunks(data)
 
 
-def _archive_rows(path: str, year, arrived_us, content: bytes) -> Iterator[tuple]:
-    def status(kind: str) -> tuple:
-        return (path, None, year, arrived_us, kind, None, None, None)
+def status_row(path: str, year, arrived_us, status: str) -> tuple:
+    return (path, None, year, arrived_us, status, None, None, None)
+
 
+def list_archive(file: IO[bytes]) -> tuple[str | None, list[int]]:
+    """What is wrong with an archive as a whole, or else the places of its CSV members."""
+    # The reader looks for a second record before the end record, which not all files allow.
+    if file.seek(0, io.SEEK_END) == len(NO_MEMBERS):
+        file.seek(0)
+        return (EMPTY if file.read() == NO_MEMBERS else UNREADABLE), []
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [m for m in archive.infolist() if not m.is_dir()]
+        members = [(i, m) for i, m in enumerate(zipfile.ZipFile(file).infolist()) if not m.is_dir()]
     except DAMAGED:
-        yield status(UNREADABLE)
-        return
+        return UNREADABLE, []
     if not members:
-        yield status(EMPTY)
-        return
-    csvs = [m for m in members if m.filename.lower().endswith(".csv")]
-    if not csvs:
-        yield status(NO_CSV)
-        return
-    for info in csvs:
-        try:
-            for chunk in _member_chunks(archive, info):
-                yield (path, info.filename, year, arrived_us, None, *chunk)
-        except DAMAGED:
-            yield status(UNREADABLE)
+        return EMPTY, []
+    csvs = [i for i, m in members if m.filename.lower().endswith(".csv")]
+    return (None, csvs) if csvs else (NO_CSV, [])
+
+
+def member_rows(path: str, year, arrived_us, file: IO[bytes], place: int) -> Iterator[tuple]:
+    """The rows of one CSV member, read as a stream; a damaged one gives a status row."""
+    try:
+        archive = zipfile.ZipFile(file)
+        info = archive.infolist()[place]
+        for chunk in _member_chunks(archive, info):
+            yield (path, info.filename, year, arrived_us, None, *chunk)
+    except DAMAGED:
+        yield status_row(path, year, arrived_us, UNREADABLE)
+
+
+def _archive_rows(path: str, year, arrived_us, content: bytes) -> Iterator[tuple]:
+    status, places = list_archive(io.BytesIO(content))
+    if status:
+        yield status_row(path, year, arrived_us, status)
+    for place in places:
+        yield from member_rows(path, year, arrived_us, io.BytesIO(content), place)
+
+
+def plain_rows(path: str, year, arrived_us, file: IO[bytes]) -> Iterator[tuple]:
+    """The rows of a plain CSV file."""
+    for chunk in _chunks(file):
+        yield (path, None, year, arrived_us, None, *chunk)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -117,28 +139,34 @@ def _file_rows(path: str, kind: str, year, arrived_us, content: bytes) -> Iterat
     if kind == "zip":
         yield from _archive_rows(path, year, arrived_us, content)
     else:
-        for chunk in _chunks(io.BytesIO(content)):
-            yield (path, None, year, arrived_us, None, *chunk)
+        yield from plain_rows(path, year, arrived_us, io.BytesIO(content))
 
 
 def expand_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: (path, kind, year, arrived_us, content) files -> rows of their filings."""
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            paths, kinds, years = (batch.column(c) for c in ("path", "kind", "year"))
+            arrivals, contents = batch.column("arrived_us"), batch.column("content")
+            for i in range(batch.num_rows):
+                yield from _file_rows(
+                    paths[i].as_py(), kinds[i].as_py(), years[i].as_py(), arrivals[i].as_py(),
+                    contents[i].as_py() or b"",
+                )
+
+    return in_batches(rows())
+
+
+def in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows as record batches of about `CHUNK_LINES` lines."""
     pending: list[tuple] = []
     pending_lines = 0
-    for batch in batches:
-        paths, kinds, years = (batch.column(c) for c in ("path", "kind", "year"))
-        arrivals, contents = batch.column("arrived_us"), batch.column("content")
-        for i in range(batch.num_rows):
-            rows = _file_rows(
-                paths[i].as_py(), kinds[i].as_py(), years[i].as_py(), arrivals[i].as_py(),
-                contents[i].as_py() or b"",
-            )
-            for row in rows:
-                pending.append(row)
-                pending_lines += len(row[-1] or ())
-                if pending_lines >= CHUNK_LINES:
-                    yield _batch(pending)
-                    pending, pending_lines = [], 0
+    for row in rows:
+        pending.append(row)
+        pending_lines += len(row[-1] or ())
+        if pending_lines >= CHUNK_LINES:
+            yield _batch(pending)
+            pending, pending_lines = [], 0
     if pending:
         yield _batch(pending)
 

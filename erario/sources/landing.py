@@ -42,14 +42,18 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Binary listing of every file below a landing root (one row per file).
 
     Pass `qualified_root(root)` as the root of the ingest functions, since the
-    listed paths carry the file-system scheme.
+    listed paths carry the file-system scheme. Files of 2 GiB and more need
+    `filing_reader.read_filings`. A root without any ZIP or CSV file is an error.
     """
-    return (
+    files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
         .select("path", "modificationTime", "length", "content")
     )
+    if files.where(F.col("path").rlike(r"\.(?i:zip|csv)\z")).select("path").isEmpty():
+        raise ValueError(f"there are no filings below {root}")
+    return files
 
 
 def _input_pattern(root: str) -> tuple[str, str]:
@@ -116,7 +120,11 @@ def filings(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     empty or CSV-less archives. Each row also gets the filing's header line and,
     for every required column, the field position its header gives it (0 when absent).
     """
-    rows = expanded(landing_inputs(files, root))
+    return with_positions(expanded(landing_inputs(files, root)))
+
+
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Adds the header names of each filing and where its required columns stand."""
     with_header = rows.withColumn("header_names", header_names(F.col("header")))
     positions = F.array(
         *[F.array_position("header_names", F.lit(h)).cast("int") for h in REQUIRED_HEADERS]
@@ -129,15 +137,15 @@ def filing_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFram
 
     The header positions are computed once per filing, before the lines are
     exploded, so the exploded rows carry eight integers rather than the whole
-    filing. Lines are then hash-spread over tasks: one filing may hold a large
-    share of all lines, and its lines should not all be parsed by one task.
+    filing. One filing may hold a large share of all lines, so its chunks are spread over
+    tasks before the lines are taken out of them.
     """
     return lines_of_filings(filings(files, root))
 
 
 def lines_of_filings(filed: DataFrame) -> DataFrame:
-    """The exploded, hash-spread lines of a `filings` frame (see `filing_lines`)."""
-    rows = filed.where(F.col("lines").isNotNull())
+    """The lines of a `filings` frame, whose chunks are spread over tasks (see `filing_lines`)."""
+    rows = filed.where(F.col("lines").isNotNull()).repartition("path", "member", "offset")
     exploded = rows.select(
         "path", "member", "year", "arrived_us", "positions", "offset",
         F.posexplode("lines").alias("pos", "line"),
@@ -145,7 +153,7 @@ def lines_of_filings(filed: DataFrame) -> DataFrame:
     return exploded.select(
         "path", "member", "year", (F.col("offset") + F.col("pos") + 1).cast("int").alias("line_no"),
         "line", "positions", "arrived_us",
-    ).repartition("path", "member", "line_no")
+    )
 
 
 def member_lines(members: DataFrame) -> DataFrame:
@@ -221,9 +229,12 @@ def _bind(index: int, header_name: str) -> Column:
     )
 
 
-def bound_fields(data: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Text fields of 8-field data lines bound by trimmed header name."""
-    rows = data.where(F.col("field_count") == FIELD_COUNT)
+def bound_fields(data: DataFrame, keep: tuple[str, ...] = (), all_lines: bool = False) -> DataFrame:
+    """Text fields of 8-field data lines bound by trimmed header name.
+
+    With `all_lines`, lines with another number of fields stay, with NULL fields.
+    """
+    rows = data if all_lines else data.where(F.col("field_count") == FIELD_COUNT)
     bound = [
         _bind(i, header).alias(HEADER_TO_FIELD[header]) for i, header in enumerate(REQUIRED_HEADERS)
     ]
@@ -256,15 +267,16 @@ def parse_fields(scanned: DataFrame) -> DataFrame:
     )
 
 
-def to_ledger(scanned: DataFrame, keep_source: bool = False) -> DataFrame:
+def to_ledger(scanned: DataFrame, keep_source: bool | tuple[str, ...] = False) -> DataFrame:
     """Scanned text rows to the typed, classified ledger (ten columns).
 
     With `keep_source`, the source columns (path, member, line_no and, when
-    scanned with arrival, modificationTime) are kept in front.
+    scanned with arrival, modificationTime) are kept in front; it may name further ones.
     """
     source = ["path", "member", "line_no"] + (
         ["modificationTime"] if "modificationTime" in scanned.columns else []
     )
+    source += keep_source if isinstance(keep_source, tuple) else ()
     typed = scanned.select(
         *source,
         "entity",
@@ -329,6 +341,30 @@ def quarantine_bad_lines_of(data: DataFrame) -> DataFrame:
     return wrong_count.unionByName(bad_amount)
 
 
+LEDGER_KIND, QUARANTINE_KIND = "ledger", "quarantine"
+QUARANTINE_COLUMNS = ("path", "member", "year", "line_no", "reason", "fields", "line")
+
+
+def ledger_and_quarantine(data: DataFrame) -> DataFrame:
+    """Both results of parsing `data_lines` in one pass, told apart by `kind`.
+
+    Ledger rows have the classified ledger columns, quarantine rows `QUARANTINE_COLUMNS`.
+    A line with an unreadable amount gives one of each.
+    """
+    bound = bound_fields(data, ("line", "field_count"), all_lines=True)
+    typed = to_ledger(bound, keep_source=("line", "field_count", "amount_text"))
+    complete = F.col("field_count") == FIELD_COUNT
+    unreadable = F.col("amount_text").isNotNull() & F.col("amount").isNull()
+    reason = F.when(~complete, "field_count").when(unreadable, "amount")
+    kinds = F.array_compact(F.array(F.when(complete, LEDGER_KIND), F.when(reason.isNotNull(), QUARANTINE_KIND)))
+    rows = typed.withColumn("reason", reason).withColumn("kind", F.explode(kinds))
+    source = {"path": "path", "member": "member", "line_no": "line_no", "reason": "reason", "fields": "field_count", "line": "line"}
+    quarantined = F.col("kind") == QUARANTINE_KIND
+    return rows.select(
+        *CLASSIFIED_COLUMNS, *(F.when(quarantined, F.col(c)).alias(name) for name, c in source.items()), "kind"
+    )
+
+
 def quarantine_bad_lines(files: DataFrame, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     """Data lines that cannot become complete ledger rows, with the reason."""
     return quarantine_bad_lines_of(data_lines(filing_lines(files, root)))

@@ -215,6 +215,42 @@ def test_failed_replacement_keeps_the_table(spark):
     assert sorted(tuple(r) for r in spark.table("erario_replaced").collect()) == [(1, 2020), (2, 2021)]
 
 
+def test_name_exists_when_a_replacement_stops_halfway(spark, monkeypatch):
+    """The job stops after the new rows are written and before the name points to them."""
+    from erario.sinks import writers
+
+    old = spark.createDataFrame([(1, 2020)], "x int, year int")
+    writers.replace_table(old, "erario_halfway")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(writers, "point_name", stop)
+    with pytest.raises(KeyboardInterrupt):
+        writers.replace_table(old.withColumn("more", F.lit("column")), "erario_halfway")
+    assert [tuple(r) for r in spark.table("erario_halfway").collect()] == [(1, 2020)]
+
+
+def test_superseded_versions_can_be_dropped(spark):
+    from erario.sinks.writers import superseded_versions
+
+    first = spark.createDataFrame([(1, 2020)], "x int, year int")
+    replace_table(first, "erario_versions_test")
+    assert superseded_versions(spark, "erario_versions_test") == []
+    replace_table(first.withColumn("x", F.lit("two")), "erario_versions_test")
+    (old,) = superseded_versions(spark, "erario_versions_test")
+    spark.sql(f"DROP TABLE {old}")
+    assert superseded_versions(spark, "erario_versions_test") == []
+    assert [tuple(r) for r in spark.table("erario_versions_test").collect()] == [("two", 2020)]
+
+
+def test_year_filter_on_a_named_table_reads_one_partition(spark):
+    rows = spark.range(10).select("id", (F.col("id") % 3 + 2020).cast("int").alias("year"))
+    found = replace_table(rows, "erario_pruned").where("year = 2021")
+    assert "PartitionFilters: [isnotnull(year" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 3
+
+
 def test_empty_ledger_has_a_total(spark):
     empty = spark.createDataFrame([], LEDGER_SCHEMA)
     assert [tuple(r) for r in indicators.load_audit(empty).collect()] == [(None, 0, 0)]

@@ -147,3 +147,18 @@ def test_level_on_raw_labels_equals_stripping_first(spark):
     df = spark.createDataFrame([(x,) for x in labels], "account string")
     got = [r[0] for r in df.select(account_level("account")).collect()]
     assert got == [_level_by_stripping(x) for x in labels]
+
+
+def test_mean_of_money_rounds_exact_halves_away_from_zero(spark):
+    from erario.functions.ratios import mean_of_money
+
+    cases = [
+        (["1.00", "1.01"], 1.01), (["-1.00", "-1.01"], -1.01), (["0.01", "0.02"], 0.02), (["1.00", "1.00", "1.01"], 1.0),
+        (["9007199254740.93", "9007199254740.92"], 9007199254740.93), ([None], None), (["0.00", None], 0.0),
+        (["1.00"] * 99_999 + ["501.00"], 1.01), (["1.00"] * 99_999 + ["500.99"], 1.0),
+    ]
+    rows = [(i, a and Decimal(a)) for i, (amounts, _) in enumerate(cases) for a in amounts]
+    found = spark.createDataFrame(rows, "i int, amount decimal(18,2)").groupBy("i").agg(
+        mean_of_money(F.sum("amount"), F.count("amount")).alias("mean")
+    )
+    assert {r["i"]: r["mean"] for r in found.collect()} == {i: want for i, (_, want) in enumerate(cases)}
