@@ -5,17 +5,17 @@ out over sampled splitters of the normalised text and sorted, so equal texts
 lie next to each other, and each text is compared in full with its neighbour.
 Of equal texts the longest original stays, then the one with the smallest id.
 
-The splitters hold the first `SPLITTER_CHARS` characters, a hash of the rest,
-and the order of the copies. They stay small for texts of any length, and a text
-with very many copies is spread over several tasks. Groups cut in two that way
-are joined by the SHA-256 digest of the normalised text.
+The splitters hold the first `SPLITTER_CHARS` characters, a digest of the whole text, and
+the order of the copies. They stay small for texts of any length, and a text with very
+many copies is spread over several tasks. Only the first and the last text of a task can
+go on in another one, so two rows for each task are enough to put such groups together.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,12 @@ SPLITTER_CHARS = 32
 def sorted_runs(
     documents: DataFrame, payload: list[str], id_col: str, text_col: str, heads_only: bool
 ) -> DataFrame:
-    """The rows in text order with the digest of their text: `carried` (the payload
-    columns), `doc_id, n_chars, part, place, digest`.
+    """The rows in text order with the run of equal texts that they stand in.
 
-    `part` and `place` number the rows uniquely. With `heads_only`, only the first
-    row of each run of equal texts within a task is returned.
+    `carried` has the payload columns. `head` marks the first row of a run, which is the
+    one that stays, and `keep_id` is its id. `n_run` is the length of the run and `edge`
+    tells that it may go on in another task. `part` numbers the tasks. With `heads_only`,
+    only the first row of each run is returned.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = documents.select(
@@ -43,39 +44,73 @@ def sorted_runs(
         F.length(text).alias("n_chars"),
         F.regexp_replace(text, WHITE_SPACE, "").alias("plain"),
     )
-    start = F.substring("plain", 1, SPLITTER_CHARS)
-    order = [F.desc("n_chars"), F.asc_nulls_last("doc_id")]
-    dealt = keyed.repartitionByRange(start, F.xxhash64("plain"), *order)
-    ordered = dealt.sortWithinPartitions("plain", *order).withColumn("part", F.spark_partition_id())
+    # The row number splits even rows that are the same in everything.
+    keyed = keyed.withColumns({"digest": F.sha2("plain", 256), "row": F.monotonically_increasing_id()})
+    order = [
+        F.substring("plain", 1, SPLITTER_CHARS), "digest", F.desc("n_chars"), F.asc_nulls_last("doc_id"), "row",
+    ]
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    names = ["carried", "doc_id", "n_chars", "digest", "part"]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, digest, place = None, None, 0
+        # The run that is still open: its rows so far, its length, and whether it began the task.
+        held, length, begins, last = [], 0, True, None
+
+        def closed(edge: bool) -> Iterator[pa.RecordBatch]:
+            for i, rows in enumerate(held):
+                head = np.arange(rows.num_rows) + i == 0
+                keep = pa.repeat(held[0].column(1)[0], rows.num_rows)
+                yield marked(rows, head, keep, np.full(rows.num_rows, length), edge)
+
+        def marked(rows, head, keep, lengths, edge) -> pa.RecordBatch:
+            added = [pa.array(head), keep, pa.array(lengths, pa.int64()), pa.array(np.full(rows.num_rows, edge))]
+            return pa.RecordBatch.from_arrays([*rows.columns, *added], [*names, "head", "keep_id", "n_run", "edge"])
+
         for batch in batches:
-            digests, heads = [], []
-            for value in batch.column("plain"):
-                plain = value.as_py()
-                heads.append(plain != last)
-                if plain != last:
-                    last, digest = plain, hashlib.sha256(plain.encode()).hexdigest()
-                digests.append(digest)
-            places = pa.array(range(place, place + len(digests)), pa.int64())
-            place += len(digests)
-            columns = [batch.column(c) for c in ("carried", "doc_id", "n_chars", "part")]
-            marked = pa.RecordBatch.from_arrays(
-                [*columns, places, pa.array(digests, pa.string())],
-                ["carried", "doc_id", "n_chars", "part", "place", "digest"],
-            )
-            yield marked.filter(pa.array(heads, pa.bool_())) if heads_only else marked
-
-    schema = T.StructType(
-        [keyed.schema["carried"], keyed.schema["doc_id"], keyed.schema["n_chars"]]
-    ).add("part", "integer").add("place", "long").add("digest", "string")
+            texts = batch.column("plain").to_pylist()
+            if not texts:
+                continue
+            starts = [i for i, (a, b) in enumerate(zip([last, *texts], texts)) if a != b]
+            last, rows = texts[-1], batch.select(names)
+            before = starts[0] if starts else len(texts)
+            if before:
+                length += before
+                if not heads_only:
+                    held.append(rows.slice(0, before))
+            if not starts:
+                continue
+            if held:
+                yield from closed(begins)
+                begins = False
+            if len(starts) > 1:
+                # Runs that begin and end within the batch. The first one of a task is an edge.
+                if begins:
+                    held, length = [rows.slice(starts[0], 1 if heads_only else starts[1] - starts[0])], starts[1] - starts[0]
+                    yield from closed(True)
+                    begins, starts = False, starts[1:]
+                lengths = np.diff(starts)
+                first = np.array(starts[:-1], np.int64)
+                if len(first):
+                    at = first if heads_only else np.arange(first[0], starts[-1])
+                    heads = first if heads_only else np.repeat(first, lengths)
+                    per_row = lengths if heads_only else np.repeat(lengths, lengths)
+                    keep = rows.column(1).take(pa.array(heads))
+                    yield marked(rows.take(pa.array(at)), at == heads, keep, per_row, False)
+            held = [rows.slice(starts[-1], 1 if heads_only else None)]
+            length = len(texts) - starts[-1]
+        if held:
+            yield from closed(True)
+
+    schema = T.StructType([keyed.schema["carried"], keyed.schema["doc_id"], keyed.schema["n_chars"]])
+    schema = schema.add("digest", "string").add("part", "integer").add("head", "boolean")
+    schema = schema.add("keep_id", keyed.schema["doc_id"].dataType).add("n_run", "long").add("edge", "boolean")
     return materialise(ordered.mapInArrow(mark, schema), "sorted-texts")
 
 
-def _best():
-    """Orders the copies of a text: longest original, smallest id, then position."""
-    return F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "part", "place")
+def _joined_edges(runs: DataFrame) -> DataFrame:
+    """Runs at the border of a task put together: `digest, best, n_all`; at most two rows for each task."""
+    best = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "part")
+    return runs.where("head and edge").groupBy("digest").agg(F.min(best).alias("best"), F.sum("n_run").alias("n_all"))
 
 
 def exact_duplicates(
@@ -87,15 +122,14 @@ def exact_duplicates(
     NULL counts as empty text. Of rows that agree in everything exactly one is
     kept. Rows without a doc_id come last among equals. Other columns are ignored.
     """
-    rows = sorted_runs(documents, [id_col], id_col, text_col, heads_only=False)
-    groups = rows.groupBy("digest").agg(
-        F.min(_best()).alias("best"), F.count(F.lit(1)).alias("group_size")
-    )
-    return rows.join(groups, "digest").select(
+    runs = sorted_runs(documents, [id_col], id_col, text_col, heads_only=False)
+    rows = runs.join(F.broadcast(_joined_edges(runs)), "digest", "left")
+    cut = F.col("n_all").isNotNull()
+    return rows.select(
         "doc_id",
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        ((F.col("part") == F.col("best.part")) & (F.col("place") == F.col("best.place"))).alias("kept"),
+        F.when(cut, F.col("best.doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("n_all", "n_run").alias("group_size"),
+        (F.col("head") & (~cut | (F.col("part") == F.col("best.part")))).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
@@ -108,10 +142,6 @@ def drop_exact_duplicates(
     Which row stays, and what NULLs mean, is as in `exact_duplicates`.
     """
     heads = sorted_runs(documents, documents.columns, id_col, text_col, heads_only=True)
-    # A text has several heads only where its copies run over the border of a task.
-    cut = heads.groupBy("digest").agg(F.min(_best()).alias("best"), F.count(F.lit(1)).alias("n"))
-    cut = cut.where("n > 1").select("digest", "best.part")
-    again = heads.select("digest", "part").join(cut.toDF("digest", "first_part"), "digest")
-    # At most one row for each task of the sort, so this side is always small.
-    again = F.broadcast(again.where("part != first_part").select("digest", "part"))
-    return heads.join(again, ["digest", "part"], "left_anti").select("carried.*")
+    cut = _joined_edges(heads).select("digest", F.col("best.part").alias("first_part"))
+    rows = heads.join(F.broadcast(cut), "digest", "left")
+    return rows.where(F.col("first_part").isNull() | (F.col("part") == F.col("first_part"))).select("carried.*")

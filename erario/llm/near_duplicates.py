@@ -203,6 +203,8 @@ def _grouped(
         F.when(F.col("node").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("component", "fingerprint").alias("group"),
     )
+    # Written out, so that Spark knows the size and can split the copies of one fingerprint over tasks.
+    groups = materialise(groups, "fingerprint-groups")
     return prints.join(groups, F.col("fingerprint") == F.col("of_print")).select(
         "doc_id",
         "text_hash",

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from erario.llm import exact_duplicates, near_duplicates
@@ -81,15 +82,47 @@ def test_exact_duplicates(spark, odd_documents):
     assert sorted(r["text_sha256"] for r in found if r["kept"]) == sorted(groups)
 
 
-def test_many_copies_over_many_tasks(spark):
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from putting the small partitions of a test into one task."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize("ids", ["own", "none"])
+def test_many_copies_over_many_tasks(spark, many_tasks, ids):
     """One text makes up most rows, and its copies are dealt out to several tasks."""
-    rows = [(i, "same text" + " " * (i % 7)) for i in range(3000)] + [(i, f"text {i}") for i in range(3000, 3100)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    copies = [(i if ids == "own" else None, "same text" + " " * (i % 7 if ids == "own" else 0)) for i in range(3000)]
+    documents = spark.createDataFrame(copies + [(i, f"text {i}") for i in range(3000, 3100)], "doc_id long, text string")
+    runs = exact_duplicates.sorted_runs(documents, ["doc_id"], "doc_id", "text", heads_only=False)
+    assert runs.where("head").groupBy("digest").count().agg({"count": "max"}).first()[0] > 3
+    first = 6 if ids == "own" else None
     kept = exact_duplicates.drop_exact_duplicates(documents)
     assert kept.columns == ["doc_id", "text"]
-    assert sorted(r["doc_id"] for r in kept.collect()) == [6, *range(3000, 3100)]
-    found = exact_duplicates.exact_duplicates(documents).where("keep_id = 6")
-    assert found.count() == 3000 and found.where("kept").count() == 1
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(map(str, [first, *range(3000, 3100)]))
+    found = exact_duplicates.exact_duplicates(documents).where("group_size > 1").collect()
+    assert len(found) == 3000 and sum(r["kept"] for r in found) == 1
+    assert {(r["keep_id"], r["group_size"]) for r in found} == {(first, 3000)}
+
+
+def test_runs_of_any_length_in_small_batches(spark, many_tasks):
+    """Runs end within a batch, at its border, or go on over several batches."""
+    rng = random.Random(2)
+    rows = [(i, "t" * rng.choice([1, 1, 2, 3, rng.randrange(60)])) for i in range(900)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    found = exact_duplicates.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spark.conf.set(size, before)
+    groups = {}
+    for i, text in rows:
+        groups.setdefault(text, []).append(i)
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found} == {
+        i: (min(groups[text]), len(groups[text]), i == min(groups[text])) for i, text in rows
+    }
 
 
 def test_dropping_keeps_columns_and_first_rows(spark, odd_documents, no_documents):
