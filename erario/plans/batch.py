@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from erario.functions.accounts import with_account_level
-from erario.operators import cleaning, cube, indicators, populations, refilings, reports
+from erario.operators import cleaning, cube, indicators, populations, refilings, reports, return_sums, screening
 from erario.operators.refilings import SOURCE, merge_refilings, row_changes
 from erario.schema import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.session import materialise, reliable_checkpoint, work_dir
@@ -387,6 +387,40 @@ def indicator_cube(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(cube.indicator_cube(read_ledger(spark, root, classified=False)), "erario_indicator_cube", ())
 
 
+def _coded_cells(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The ledger with the code of every account, and the cells of its returns."""
+    coded = return_sums.with_cell_code(read_ledger(spark, root, classified=False))
+    return coded, materialise(return_sums.return_cells(coded), "cells")
+
+
+def restore_missing_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable amounts recovered from the sums of their returns; the ledger with them is
+    kept as a named table."""
+    coded, cells = _coded_cells(spark, root)
+    restored = materialise(return_sums.restore_missing_amounts(cells), "restored-amounts")
+    replace_table(return_sums.with_restored_amounts(coded, restored), "erario_restored_ledger")
+    return restored
+
+
+def decide_conflicting_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Which of several amounts filed for one account fits the sums of the return; the ledger
+    without the rejected ones is kept as a named table."""
+    coded, cells = _coded_cells(spark, root)
+    decisions = materialise(return_sums.decide_conflicting_amounts(coded, cells), "decided-amounts")
+    replace_table(return_sums.without_rejected_amounts(coded, decisions), "erario_decided_ledger")
+    return decisions
+
+
+def screen_arriving_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving amounts far outside what the ledger's entities report per inhabitant.
+
+    The quantile sketches of the ledger are kept as a named table for later filings.
+    """
+    sketches = screening.amount_sketches(read_ledger(spark, root, classified=False))
+    stored = replace_table(sketches, "erario_amount_sketches")
+    return screening.screen_amounts(arrivals_of(read_landing_files(spark, root)), stored)
+
+
 # ---------------------------------------------------------------- resumable load
 
 

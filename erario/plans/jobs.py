@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators import analysis, identity, indicators, quality, refilings, reports, returns
+from erario.operators import alike_names, analysis, estimates, identity, indicators, quality, refilings, reports, returns
 from erario.plans.batch import arrivals_of
 from erario.sources import landing
 from erario.session import reliable_checkpoint
@@ -366,3 +366,13 @@ def return_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every filed return with its number of faults of each kind."""
     functions = read_table(spark, root, "budget_functions")
     return returns.return_quality(_ledger(spark, root), functions, read_table(spark, root, "budget_subfunctions"))
+
+
+def alike_entity_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names that are nearly alike but share no code: perhaps one entity filed as two."""
+    return alike_names.alike_names(_ledger(spark, root))
+
+
+def partial_year_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Each function's expected payments of a year once all entities have filed it."""
+    return estimates.partial_year_estimate(_ledger(spark, root))
