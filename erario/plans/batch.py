@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from erario.functions.accounts import with_account_level
-from erario.operators import cleaning, cube, indicators, populations, refilings, reports, return_sums, screening
+from erario.operators import (
+    cleaning,
+    cube,
+    indicators,
+    neighbours,
+    populations,
+    refilings,
+    reports,
+    return_sums,
+    screening,
+)
 from erario.operators.refilings import SOURCE, merge_refilings, row_changes
 from erario.schema import CLASSIFIED_COLUMNS, CLASSIFIED_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.session import materialise, reliable_checkpoint, work_dir
@@ -421,6 +431,12 @@ def screen_arriving_amounts(spark: SparkSession, root: str) -> DataFrame:
     return screening.screen_amounts(arrivals_of(read_landing_files(spark, root)), stored)
 
 
+def similar_entities(spark: SparkSession, root: str) -> DataFrame:
+    """For each entity the ten of similar size that divide their money most alike."""
+    profiles = neighbours.spending_profiles(read_ledger(spark, root, classified=False))
+    return neighbours.similar_entities(materialise(profiles, "profiles"))
+
+
 # ---------------------------------------------------------------- resumable load
 
 

@@ -7,11 +7,15 @@ overwrite mode, so a batch replayed after a restart replaces its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario.operators.quality import missing_filers
+from erario.session import materialise
 from erario.sources import landing
 
 RETURN = ["entity_code", "year"]
@@ -26,6 +30,14 @@ def first_of_may(year: Column) -> Column:
     return F.timestamp_seconds(day.cast("long") * 86_400)
 
 
+def expected_returns(ledger: DataFrame, deadline: Callable[[Column], Column] = first_of_may) -> DataFrame:
+    """The returns that entities of the ledger still owe, each with its deadline.
+
+    They are stored, since every micro-batch reads them again.
+    """
+    return materialise(missing_filers(ledger).withColumn("deadline", deadline(F.col("year"))), "expected-returns")
+
+
 def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What the batches so far have written; an empty frame before the first one."""
     try:
