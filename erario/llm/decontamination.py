@@ -11,9 +11,9 @@ join finds is bounded by position (the window must begin and end inside the
 document) and then compared word for word.
 
 While the documents are read, shingles that no benchmark item has are dropped
-by a bit set of fixed size (`FILTER_BITS`). It never drops a shingle that some
-item has, and it is the only thing sent to all tasks; windows and matches meet in
-ordinary Spark joins, however large the benchmark is.
+by a bit set, which grows with the benchmark up to `MOST_FILTER_BITS` (32 MB). It never drops a
+shingle that some item has, and it is the only thing sent to all tasks; windows and matches
+meet in ordinary Spark joins, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ from erario.session import materialise
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
-FILTER_BITS = 1 << 23
+#: Bits of the shingle filter for each shingle of a window, and the range of its size.
+BITS_PER_SHINGLE = 16
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 23, 1 << 28
 
 #: ASCII letters in lower case and digits stay, other ASCII bytes separate words,
 #: and the bytes of all other characters stay.
@@ -91,21 +93,33 @@ def benchmark_windows(
     return texts.mapInArrow(cut, "item_id string, words string, shingles array<long>")
 
 
+def filter_size(shingles: int) -> int:
+    """Bits of the filter for a number of shingles, a power of two."""
+    wanted = 1 << (BITS_PER_SHINGLE * shingles).bit_length()
+    return min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, wanted))
+
+
 def shingle_filter(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """The bit set of all window shingles, and the shingle lengths in use."""
+    """The bit set of all window shingles, eight to a byte, and the shingle lengths in use."""
+    size = filter_size(windows.agg(F.sum(F.size("shingles"))).first()[0] or 0)
     bits = (
         windows.select(F.explode("shingles").alias("shingle"))
-        .select(F.pmod("shingle", F.lit(FILTER_BITS)).alias("slot"))
+        .select(F.pmod("shingle", F.lit(size)).alias("slot"))
         .groupBy(F.shiftright("slot", 6).cast("int").alias("at"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
-        .collect()
+        .toPandas()
     )
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    for row in bits:
-        table[row["at"]] = row["bits"]
+    table = np.zeros(size // 64, np.int64)
+    table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     length = F.least(F.size(F.split("words", " ")), F.lit(SHINGLE_WORDS))
     sizes = [r[0] for r in windows.select(length).distinct().collect()]
-    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool), sorted(sizes)
+    return table.view(np.uint8), sorted(sizes)
+
+
+def in_filter(table: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Whether the bit of each shingle is set."""
+    slots = shingles % np.uint64(len(table) * 8)
+    return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
 
 
 def matching_shingles(
@@ -117,11 +131,11 @@ def matching_shingles(
     words around it: `before` words come first, and as many words follow as the
     longest window can take.
     """
-    in_use, sizes = shingle_filter(windows)
-    packed = documents.sparkSession.sparkContext.broadcast(np.packbits(in_use))
+    table, sizes = shingle_filter(windows)
+    shared = documents.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(packed.value).view(bool)
+        known = shared.value
         match = pa.struct([("at", pa.int32()), ("shingle", pa.int64()), ("before", pa.int32()), ("around", pa.string())])
         for batch in batches:
             counts, found = [], []
@@ -131,7 +145,7 @@ def matching_shingles(
                 matches = []
                 for size in sizes:
                     shingles = shingle_hashes(hashes, size)
-                    for at in np.flatnonzero(known[shingles % np.uint64(FILTER_BITS)]).tolist():
+                    for at in np.flatnonzero(in_filter(known, shingles)).tolist():
                         start = max(0, at - window_words + size)
                         around = b" ".join(words[start : at + window_words]).decode()
                         matches.append((at, shingles[at].view(np.int64).item(), at - start, around))

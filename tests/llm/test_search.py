@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +153,11 @@ def test_ibans_end_where_their_country_says(spark):
     text = "".join(f"{iban} EUR 500, {iban} BIC X; {iban} 2024. " for iban in ibans) + " ".join(ibans)
     found = spark.createDataFrame([(text,)], "text string").select(personal_data.personal_data(F.col("text"))).first()[0]
     assert [s["value"] for s in found if s["kind"] == "iban"] == [i for i in ibans for _ in range(3)] + ibans
+
+
+def test_shingle_filter_grows_with_the_benchmark():
+    sizes = [decontamination.filter_size(n) for n in (0, 1000, 10**6, 10**9)]
+    assert sizes == [1 << 23, 1 << 23, 1 << 24, 1 << 28]
+    table = np.zeros(8, np.uint8)
+    table[5] = 0b100
+    assert decontamination.in_filter(table, np.array([42, 42 + 64, 41, 2], np.uint64)).tolist() == [1, 1, 0, 0]
