@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from erario.operators.components import connected_components
 
+#: Links that one task may hold; beyond that, components are found by all tasks in rounds.
+ONE_TASK_LINKS = 100_000
+
 
 def entity_identity_resolution(ledger: DataFrame) -> DataFrame:
     """One row per entity name that has a code: `entity`, `entity_id` (the
@@ -25,7 +28,7 @@ def entity_identity_resolution(ledger: DataFrame) -> DataFrame:
         .distinct()
         .select(name.alias("name_node"), code.alias("code_node"))
     )
-    members = connected_components(links, "name_node", "code_node")
+    members = connected_components(links, "name_node", "code_node", ONE_TASK_LINKS)
     groups = members.groupBy("component").agg(
         F.min("node.code").alias("entity_id"),
         F.count("node.name").alias("component_names"),
