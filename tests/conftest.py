@@ -13,7 +13,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    warehouse = tempfile.mkdtemp(prefix="erario-warehouse-")
+    warehouse = tempfile.mkdtemp(prefix="erario-warehouse-") + "/spark-warehouse"
     session = (
         SparkSession.builder.master("local[*]")
         .appName("erario-tests")
