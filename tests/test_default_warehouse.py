@@ -9,6 +9,7 @@ from erario.plans import batch
 
 JOBS = [
     "cleaned_ledger",
+    "consolidate_ledger",
 ]
 
 
