@@ -10,6 +10,7 @@ from erario.plans import batch
 JOBS = [
     "cleaned_ledger",
     "consolidate_ledger",
+    "end_to_end_refresh",
 ]
 
 
