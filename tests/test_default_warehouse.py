@@ -11,6 +11,7 @@ JOBS = [
     "cleaned_ledger",
     "consolidate_ledger",
     "end_to_end_refresh",
+    "indicator_cube",
 ]
 
 
