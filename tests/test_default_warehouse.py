@@ -12,6 +12,7 @@ JOBS = [
     "consolidate_ledger",
     "end_to_end_refresh",
     "indicator_cube",
+    "indicator_exports",
 ]
 
 
