@@ -13,6 +13,7 @@ JOBS = [
     "end_to_end_refresh",
     "indicator_cube",
     "indicator_exports",
+    "ledger_history",
 ]
 
 
