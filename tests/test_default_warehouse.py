@@ -14,6 +14,7 @@ JOBS = [
     "indicator_cube",
     "indicator_exports",
     "ledger_history",
+    "load_ledger_table",
 ]
 
 
