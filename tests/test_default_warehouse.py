@@ -15,6 +15,7 @@ JOBS = [
     "indicator_exports",
     "ledger_history",
     "load_ledger_table",
+    "load_csv_without_schema",
 ]
 
 
