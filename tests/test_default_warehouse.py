@@ -16,6 +16,7 @@ JOBS = [
     "ledger_history",
     "load_ledger_table",
     "load_csv_without_schema",
+    "quarantine_next_to_ledger",
 ]
 
 
