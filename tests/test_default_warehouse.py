@@ -17,6 +17,7 @@ JOBS = [
     "load_ledger_table",
     "load_csv_without_schema",
     "quarantine_next_to_ledger",
+    "population_by_return",
 ]
 
 
