@@ -18,6 +18,7 @@ JOBS = [
     "load_csv_without_schema",
     "quarantine_next_to_ledger",
     "population_by_return",
+    "decide_conflicting_amounts",
 ]
 
 
