@@ -19,6 +19,7 @@ JOBS = [
     "quarantine_next_to_ledger",
     "population_by_return",
     "decide_conflicting_amounts",
+    "replace_table_twice",
 ]
 
 
