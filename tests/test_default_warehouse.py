@@ -20,6 +20,7 @@ JOBS = [
     "population_by_return",
     "decide_conflicting_amounts",
     "replace_table_twice",
+    "report_datasets",
 ]
 
 
