@@ -21,6 +21,7 @@ JOBS = [
     "decide_conflicting_amounts",
     "replace_table_twice",
     "report_datasets",
+    "screen_arriving_amounts",
 ]
 
 
