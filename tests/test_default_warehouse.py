@@ -22,6 +22,7 @@ JOBS = [
     "replace_table_twice",
     "report_datasets",
     "screen_arriving_amounts",
+    "restore_missing_amounts",
 ]
 
 
