@@ -26,10 +26,11 @@ def account_sums(ledger: DataFrame) -> DataFrame:
 
     `row_count` counts all rows, `unreadable` those without an amount and `repeated` those that are
     copies of another; `in_conflict` tells whether the amounts differ. Rows are dealt once by return,
-    stage and account, and copies are counted where they lie.
+    and copies are counted where they lie. The rows of a return stay together, so they
+    take little room, and later sums by return are nearly complete before they are dealt again.
     """
     key = [*RETURN, "stage", "account"]
-    rows = ledger.where(F.col("entity").isNotNull()).select(*LEDGER_COLUMNS).repartition(*key)
+    rows = ledger.where(F.col("entity").isNotNull()).select(*LEDGER_COLUMNS).repartition(*RETURN)
     copies = rows.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     sums = copies.groupBy(*key).agg(
         F.sum(F.col("amount") * F.col("copies")).alias("amount"),
