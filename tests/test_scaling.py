@@ -29,3 +29,11 @@ def ledger(spark, data_dir):
 def test_account_sums_deals_rows_once_by_return(ledger):
     (only,) = deals(returns.account_sums(ledger))
     assert only.startswith("(entity#") and "stage" not in only
+
+
+def test_merge_stores_merged_rows_as_compressed_files(spark, data_dir):
+    """A checkpoint would compute the rows twice and store them uncompressed."""
+    found = f"{urlparse(spark.sparkContext.getCheckpointDir() or '/none').path}/rdd-*"
+    before = set(glob.glob(found))
+    assert not batch.merge_refilings_job(spark, f"{data_dir}/sf0.001").isEmpty()
+    assert set(glob.glob(found)) == before
