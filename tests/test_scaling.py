@@ -37,3 +37,10 @@ def test_merge_stores_merged_rows_as_compressed_files(spark, data_dir):
     before = set(glob.glob(found))
     assert not batch.merge_refilings_job(spark, f"{data_dir}/sf0.001").isEmpty()
     assert set(glob.glob(found)) == before
+
+
+def test_rows_without_a_source_are_not_joined_on_it(spark, ledger):
+    stored = ledger.selectExpr(*LEDGER_COLUMNS, "string(null) source_path")
+    arrivals = ledger.limit(5).selectExpr("*", "'file:/made-up.csv' path", "timestamp '2026-01-01' modificationTime")
+    merged = refilings.merge_refilings(stored.localCheckpoint(), arrivals)
+    assert "isnull(source_path" in plan(merged)
