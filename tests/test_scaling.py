@@ -44,3 +44,8 @@ def test_rows_without_a_source_are_not_joined_on_it(spark, ledger):
     arrivals = ledger.limit(5).selectExpr("*", "'file:/made-up.csv' path", "timestamp '2026-01-01' modificationTime")
     merged = refilings.merge_refilings(stored.localCheckpoint(), arrivals)
     assert "isnull(source_path" in plan(merged)
+
+
+def test_conflicting_amounts_deals_rows_once_by_return(ledger):
+    (only,) = deals(quality.conflicting_amounts(ledger))
+    assert only.startswith("(entity#") and "stage" not in only
