@@ -49,3 +49,14 @@ def test_rows_without_a_source_are_not_joined_on_it(spark, ledger):
 def test_conflicting_amounts_deals_rows_once_by_return(ledger):
     (only,) = deals(quality.conflicting_amounts(ledger))
     assert only.startswith("(entity#") and "stage" not in only
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    rows = spark.range(25).selectExpr(
+        "concat('Town\\n', id) entity", "id entity_code", "'RS' state", "id population", "'' stage", "'a' account",
+        "string(null) account_id", "cast(id as decimal(18,2)) amount", "2020 year",
+    ).coalesce(1)
+    write_csv(rows, f"{tmp_path}/csv", file_rows=10)
+    assert len(glob.glob(f"{tmp_path}/csv/part-*")) == 3
+    back = read_csv(spark, f"{tmp_path}/csv", LEDGER_SCHEMA)
+    assert back.count() == 25 and back.exceptAll(rows).isEmpty()
