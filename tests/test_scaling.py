@@ -60,3 +60,8 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
     assert len(glob.glob(f"{tmp_path}/csv/part-*")) == 3
     back = read_csv(spark, f"{tmp_path}/csv", LEDGER_SCHEMA)
     assert back.count() == 25 and back.exceptAll(rows).isEmpty()
+
+
+def test_duplicate_rows_deals_rows_once_by_return(ledger):
+    (only,) = deals(quality.duplicate_rows(ledger))
+    assert only.startswith("(entity#") and "stage" not in only
