@@ -59,10 +59,14 @@ def alike_names(ledger: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     Names are compared without case, accents and repeated white space. A name that never has a code
     shares none. Each pair occurs once, the smaller name first.
     """
+    # Codes and states are gathered from distinct rows, so a task holds names and not ledger rows.
+    # Spark would drop `distinct` below a set, hence the lists.
     names = materialise(
         ledger.where(F.col("entity").isNotNull())
+        .select("entity", "entity_code", "state")
+        .distinct()
         .groupBy("entity")
-        .agg(F.collect_set("entity_code").alias("codes"), F.collect_set("state").alias("states"))
+        .agg(*[F.array_distinct(F.collect_list(c)).alias(n) for c, n in (("entity_code", "codes"), ("state", "states"))])
         .withColumn("cleaned", cleaned_name("entity")),
         "entity-names",
     )
@@ -80,9 +84,10 @@ def alike_names(ledger: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
             partner_fits &= length < (size + 1) * needed + max_distance
         cut.append(F.when(own_size == size, _runs(size, size or 1)))
         runs.append(in_state.where(partner_fits).select("entity", "state", F.lit(size).alias("size"), F.inline(_runs(size, 1))))
-    runs = reduce(DataFrame.unionByName, runs)
+    # Runs take up far more than the names they come from, by whose size Spark would broadcast them.
+    runs = reduce(DataFrame.unionByName, runs).hint("merge")
 
-    frequency = runs.groupBy("state", "size", "piece").agg(F.count(F.lit(1)).alias("n"))
+    frequency = runs.groupBy("state", "size", "piece").agg(F.count(F.lit(1)).alias("n")).hint("merge")
     pieces = (
         in_state.select("entity", "state", own_size.alias("size"), F.inline(F.coalesce(*cut)))
         .join(frequency, ["state", "size", "piece"])

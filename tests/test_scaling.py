@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from erario.operators import quality, refilings, returns
+from erario.operators import alike_names, quality, refilings, returns
 from erario.plans import batch
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.sinks.writers import read_csv, write_csv
@@ -65,3 +65,15 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
 def test_duplicate_rows_deals_rows_once_by_return(ledger):
     (only,) = deals(quality.duplicate_rows(ledger))
     assert only.startswith("(entity#") and "stage" not in only
+
+
+def test_alike_names_holds_no_ledger_rows_and_no_pieces_of_all_names_in_a_task(ledger, monkeypatch):
+    """Sets fall back to sorting all their rows, and pieces are broadcast by the size of the names."""
+    stored = []
+    materialise = alike_names.materialise
+    monkeypatch.setattr(alike_names, "materialise", lambda df, name: stored.append(df) or materialise(df, name))
+    pairs = plan(alike_names.alike_names(ledger))
+    (names,) = stored
+    assert "HashAggregate(keys=[entity#" in plan(names) and "collect_set" not in plan(names)
+    joins = [line for line in pairs.splitlines() if "Join" in line and "piece#" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
