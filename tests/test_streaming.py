@@ -45,6 +45,21 @@ def test_ingest_survives_restart(spark, landing_rows):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_ingest_runs_no_task_for_each_shuffle_partition(spark, landing_rows, tmp_path):
+    landing_rows.coalesce(1).write.parquet(f"{tmp_path}/arrived")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = ingest.ingest_landing_stream(_stream(spark, f"{tmp_path}/arrived"), str(tmp_path), f"{tmp_path}/_checkpoint")
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) < 40
+
+
 def test_running_coverage_matches_batch(spark, landing_rows):
     paths = sorted(r.path for r in landing_rows.select("path").collect())
     folder, out = tempfile.mkdtemp(prefix="arrive-"), tempfile.mkdtemp(prefix="cov-")
