@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from erario.operators import alike_names, quality, refilings, returns
+from erario.operators import alike_names, quality, refilings, return_sums, returns
 from erario.plans import batch
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.sinks.writers import read_csv, write_csv
@@ -67,6 +67,16 @@ def test_duplicate_rows_deals_rows_once_by_return(ledger):
     assert only.startswith("(entity#") and "stage" not in only
 
 
+def test_sums_of_returns_deal_rows_by_return(ledger):
+    """Once for the cells, and once for their sums, before each cell is repeated for its sums."""
+    ledger.sparkSession.catalog.clearCache()  # the plan of cached cells would show their shuffles twice
+    cells = return_sums.return_cells(return_sums.with_cell_code(ledger))
+    (only,) = deals(cells)
+    assert only.startswith("(entity_code#") and "stage" not in only
+    found = deals(return_sums._open_sums(cells.localCheckpoint()))
+    assert len(found) == 1 and found[0].startswith("(entity_code#") and "subject" not in found[0]
+
+
 def test_alike_names_holds_no_ledger_rows_and_no_pieces_of_all_names_in_a_task(ledger, monkeypatch):
     """Sets fall back to sorting all their rows, and pieces are broadcast by the size of the names."""
     stored = []
