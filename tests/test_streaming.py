@@ -60,6 +60,20 @@ def test_ingest_runs_no_task_for_each_shuffle_partition(spark, landing_rows, tmp
     assert tasks and max(tasks) < 40
 
 
+def test_coverage_runs_a_task_for_each_state_partition_only(spark, landing_rows, tmp_path):
+    landing_rows.coalesce(1).write.parquet(f"{tmp_path}/arrived")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stream = _stream(spark, f"{tmp_path}/arrived")
+        query = ingest.coverage_stream(stream, str(tmp_path), f"{tmp_path}/_checkpoint", state_partitions=4)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len([p for p in (tmp_path / "_checkpoint/state/0").iterdir() if p.name.isdigit()]) == 4
+
+
 def test_running_coverage_matches_batch(spark, landing_rows):
     paths = sorted(r.path for r in landing_rows.select("path").collect())
     folder, out = tempfile.mkdtemp(prefix="arrive-"), tempfile.mkdtemp(prefix="cov-")
