@@ -9,7 +9,7 @@ from erario.operators import alike_names, quality, refilings, return_sums, retur
 from erario.plans import batch
 from erario.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from erario.sinks.writers import read_csv, write_csv
-from erario.sources.tables import read_ledger
+from erario.sources.tables import read_landing_files, read_ledger
 
 
 def plan(frame) -> str:
@@ -31,6 +31,12 @@ def test_account_sums_deals_rows_once_by_return(ledger):
     assert only.startswith("(entity#") and "stage" not in only
 
 
+def test_a_filter_on_a_field_does_not_split_lines_again(spark, data_dir):
+    arrivals = batch.arrivals_of(read_landing_files(spark, f"{data_dir}/sf0.001"))
+    found = plan(arrivals.where("entity_code is not null").select("entity_code", "year"))
+    assert found.count("split(line#") == 2  # one of them for lines with quotes
+
+
 def test_merge_stores_merged_rows_as_compressed_files(spark, data_dir):
     """A checkpoint would compute the rows twice and store them uncompressed."""
     found = f"{urlparse(spark.sparkContext.getCheckpointDir() or '/none').path}/rdd-*"
